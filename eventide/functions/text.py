@@ -35,7 +35,7 @@ def parse_log_time(col: Column, pattern: str = "dd/MM/yyyy:HH:mm:ss", zone: str
 
 def decimal_long(col: Column) -> Column:
     """Text to bigint when it is a plain decimal integer, else NULL."""
-    return F.when(col.rlike(r"^-?[0-9]{1,18}$"), F.try_cast(col, "bigint"))
+    return F.when(col.rlike(r"^-?[0-9]{1,18}$"), col.try_cast("bigint"))
 
 
 def render_rank_report(window_end: Column, top: Column, key_name: str, count_name: str,

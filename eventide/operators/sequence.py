@@ -33,6 +33,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                  position: str | None = None,
                  running_sum: dict[str, str] | None = None,
                  running_max: dict[str, str] | None = None,
+                 running_max_before: dict[str, str] | None = None,
                  previous: dict[str, str] | None = None,
                  following: dict[str, str] | None = None) -> DataFrame:
     """Add ordered per-key columns to ``df``.
@@ -45,12 +46,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     running_sum, running_max
                ``{output: input}``: total / maximum of ``input`` over the key's rows
                up to and including this one (NULL inputs are skipped)
+    running_max_before
+               ``{output: input}``: maximum over the rows strictly before this one
     previous, following
                ``{output: input}``: ``input`` of the previous / next row of the key,
                NULL for the first / last row
     """
     running_sum = running_sum or {}
     running_max = running_max or {}
+    running_max_before = running_max_before or {}
     previous = previous or {}
     following = following or {}
     keys = list(keys)
@@ -67,6 +71,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     summary_aggs = [F.count(F.lit(1)).alias("_n")]
     summary_aggs += [F.sum(src).alias(f"_s_{out}") for out, src in running_sum.items()]
     summary_aggs += [F.max(src).alias(f"_m_{out}") for out, src in running_max.items()]
+    summary_aggs += [F.max(src).alias(f"_mb_{out}") for out, src in running_max_before.items()]
     if previous:
         summary_aggs.append(F.max_by(F.struct(*[F.col(src).alias(out) for out, src in previous.items()]),
                                      order_struct).alias("_last"))
@@ -81,6 +86,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     carry_cols.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_c_n"))
     carry_cols += [F.sum(f"_s_{out}").over(before).alias(f"_c_s_{out}") for out in running_sum]
     carry_cols += [F.max(f"_m_{out}").over(before).alias(f"_c_m_{out}") for out in running_max]
+    carry_cols += [F.max(f"_mb_{out}").over(before).alias(f"_c_mb_{out}") for out in running_max_before]
     if previous:
         carry_cols.append(F.lag("_last").over(ws).alias("_c_last"))
     if following:
@@ -92,6 +98,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     local = [F.row_number().over(w).alias("_rn")]
     local += [F.sum(src).over(upto).alias(f"_ls_{out}") for out, src in running_sum.items()]
     local += [F.max(src).over(upto).alias(f"_lm_{out}") for out, src in running_max.items()]
+    strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local += [F.max(src).over(strictly_before).alias(f"_lmb_{out}") for out, src in running_max_before.items()]
     local += [F.lag(src).over(w).alias(f"_lp_{out}") for out, src in previous.items()]
     local += [F.lead(src).over(w).alias(f"_lf_{out}") for out, src in following.items()]
     scanned = base.select("*", *local).join(carries, part, "inner")
@@ -106,6 +114,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                         .otherwise(local_sum + F.coalesce(carry, F.lit(0))).alias(out))
     for out in running_max:
         out_cols.append(F.greatest(F.col(f"_lm_{out}"), F.col(f"_c_m_{out}")).alias(out))
+    for out in running_max_before:
+        out_cols.append(F.greatest(F.col(f"_lmb_{out}"), F.col(f"_c_mb_{out}")).alias(out))
     for out in previous:
         out_cols.append(F.when(F.col("_rn") == 1, F.col("_c_last")[out])
                         .otherwise(F.col(f"_lp_{out}")).alias(out))
