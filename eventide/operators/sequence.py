@@ -80,7 +80,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                                      order_struct).alias("_first"))
     summary = base.groupBy(*part).agg(*summary_aggs)
 
-    ws = Window.partitionBy(*keys).orderBy(_B)
+    # With no keys the whole table is one sequence; the summary scan is then a single
+    # ordered pass over the buckets, one row each.
+    ws = (Window.partitionBy(*keys) if keys else Window).orderBy(_B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = [F.col(c) for c in part] + [F.col("_n")]
     carry_cols.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_c_n"))

@@ -61,6 +61,8 @@ def sliding_aggregate(df: DataFrame, ts: str, size, slide, keys: Sequence[str],
     overlap = size_us // slide_us
     panes = df.groupBy(F.floor(micros(ts) / F.lit(slide_us)).cast("long").alias("_pane"), *keys).agg(
         *[agg.alias(name) for name, agg in pane_aggs.items()])
+    if all(merge.get(name, "sum") == "sum" for name in pane_aggs):
+        return _sweep(panes, keys, list(pane_aggs), overlap, slide_us)
     # A pane p covers [p*slide, (p+1)*slide) and lies in the windows ending at (p+1..p+overlap)*slide.
     ends = panes.withColumn("_end", F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + overlap)))
     wins = ends.groupBy("_end", *keys).agg(
@@ -69,6 +71,32 @@ def sliding_aggregate(df: DataFrame, ts: str, size, slide, keys: Sequence[str],
                        *keys, *pane_aggs)
 
 
+def _sweep(panes: DataFrame, keys: Sequence[str], values: list[str], overlap: int, slide_us: int) -> DataFrame:
+    """Window totals from pane totals by a sweep line instead of fanning panes out.
+
+    A pane ``p`` enters the windows ending at ``p + 1`` and leaves after ``p + overlap``.
+    Per key, each pane adds its totals at ``p + 1`` and subtracts them at
+    ``p + overlap + 1``; a running sum over these breakpoints (an ``ordered_scan``, so a
+    hot key stays parallel) gives the totals on each segment up to the next breakpoint.
+    Segments are expanded to one row per window end only in the final projection, so
+    the ``overlap``-fold rows are never shuffled. The first value must be a count:
+    segments where it is 0 hold no rows and give no windows.
+    """
+    from eventide.operators.sequence import ordered_scan
+
+    edges = panes.select(*keys, F.explode(F.array(
+        F.struct((F.col("_pane") + 1).alias("_pos"), *[F.col(v).alias(v) for v in values]),
+        F.struct((F.col("_pane") + overlap + 1).alias("_pos"), *[(-F.col(v)).alias(v) for v in values]),
+    )).alias("_e")).select(*keys, "_e.*")
+    merged = edges.groupBy(*keys, "_pos").agg(*[F.sum(v).alias(v) for v in values])
+    scanned = ordered_scan(merged, keys, ["_pos"], F.floor(F.col("_pos") / F.lit(overlap * 16)).cast("long"),
+                           running_sum={f"_t_{v}": v for v in values}, following={"_next": "_pos"})
+    live = scanned.where(F.col(f"_t_{values[0]}") > 0)
+    ends = live.select(*keys, *[F.col(f"_t_{v}").alias(v) for v in values],
+                       F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
+    return ends.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), *keys, *values)
+
+
 def sliding_aggregate_expand(df: DataFrame, ts: str, size, slide, keys: Sequence[str],
                              aggs: dict[str, Column]) -> DataFrame:
     """Any aggregate over sliding windows using ``F.window`` (one copy of a row per window)."""

@@ -39,8 +39,23 @@ def _plain(v):
         return pd.Timestamp(v).tz_localize(None) if v.tzinfo is None else pd.Timestamp(v).tz_convert(None)
     if isinstance(v, datetime.date):
         return pd.Timestamp(v)
-    if isinstance(v, (list, dict, np.ndarray)):
-        return repr(list(v) if isinstance(v, np.ndarray) else v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return repr([_nested(x) for x in v])
+    if isinstance(v, dict) or hasattr(v, "asDict"):
+        return repr(_nested(v))
+    return v
+
+
+def _nested(v):
+    import datetime
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(_nested(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_nested(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return str(pd.Timestamp(v).tz_localize(None) if v.tzinfo is None else pd.Timestamp(v).tz_convert(None))
     return v
 
 
