@@ -20,10 +20,52 @@ def topic_messages(lines: DataFrame) -> DataFrame:
     return lines.select(F.lit(None).cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def publish_lines(lines: DataFrame, topic: str, checkpoint: str, bootstrap_servers: str | None = None,
+                  topic_dir: str | None = None):
+    """Publish each line of a (streaming) table as one message with a NULL key.
+
+    With ``bootstrap_servers`` the messages go to a Kafka topic (Spark's Kafka sink
+    delivers at least once). Without it they go to a file-backed topic folder, whose
+    sink log makes delivery exactly once across restarts. Returns the started query.
+    """
+    messages = topic_messages(lines)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    if bootstrap_servers:
+        writer = writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+    else:
+        writer = writer.format("parquet").option("path", topic_dir)
+    return writer.trigger(availableNow=True).start()
+
+
+def lines_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes every text line to the topic and returns the messages as written.
+
+    The topic is named by ``spark.eventide.topic`` (default ``lines``); Kafka is used
+    when ``spark.eventide.kafka.bootstrapServers`` is set, else a topic folder.
+    """
+    from eventide.session import new_output_dir
+    from eventide.sources.tables import stream_table
+
+    topic = spark.conf.get("spark.eventide.topic", "lines")
+    servers = spark.conf.get("spark.eventide.kafka.bootstrapServers", None)
+    out = new_output_dir(spark, f"topic_{topic}")
+    query = publish_lines(stream_table(spark, base_dir, "word_lines"), topic, f"{out}/_checkpoint", servers,
+                          f"{out}/messages")
+    query.awaitTermination()
+    if servers:
+        return (spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+                .load().selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value"))
+    return spark.read.parquet(f"{out}/messages").select("key", "value")
+
+
 def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count(read_table(spark, base_dir, "word_lines"))
 
 
+LINES_TO_TOPIC_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS key, value FROM word_lines
+"""
+
 WORD_COUNT_SQL = """
 WITH t AS (SELECT unnest(string_split(value, ' ')) AS word FROM word_lines)
 SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM t WHERE word <> '' GROUP BY word

@@ -32,11 +32,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their result tables, quarantines and streaming checkpoints below it,
-    so on a cluster it must be a shared file system or object store path.
+    so on a cluster it must be a shared file system or object store path. Only a
+    local-mode session without the setting gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("eventide needs spark.checkpoint.dir set to a shared folder")
     return path.rstrip("/")
@@ -45,3 +50,4 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job; runs never overwrite each other."""
     return f"{work_dir(spark)}/eventide/{name}/{uuid.uuid4().hex}"
+
