@@ -202,88 +202,88 @@ def _empty_or_read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def run_page_views(spark: SparkSession, user_behavior: DataFrame) -> DataFrame:
-    out = run_append(page_views_stream(user_behavior), "page_views_stream")
+def run_page_views(spark: SparkSession, user_behavior: DataFrame, out: str | None = None) -> DataFrame:
+    out = run_append(page_views_stream(user_behavior), "page_views_stream", out)
     return _read(spark, f"{out}/table", ["window_end", "pv"])
 
 
-def run_unique_visitors(spark: SparkSession, user_behavior: DataFrame) -> DataFrame:
-    out = run_append(unique_visitors_stream(user_behavior), "unique_visitors_stream")
+def run_unique_visitors(spark: SparkSession, user_behavior: DataFrame, out: str | None = None) -> DataFrame:
+    out = run_append(unique_visitors_stream(user_behavior), "unique_visitors_stream", out)
     return _read(spark, f"{out}/table", ["window_end", "uv"])
 
 
-def run_channel_counts(spark: SparkSession, market_events: DataFrame) -> DataFrame:
-    out = run_append(channel_counts_stream(market_events), "channel_counts_stream")
+def run_channel_counts(spark: SparkSession, market_events: DataFrame, out: str | None = None) -> DataFrame:
+    out = run_append(channel_counts_stream(market_events), "channel_counts_stream", out)
     return _read(spark, f"{out}/table", ["window_end", "channel", "behavior", "cnt"])
 
 
-def run_hot_items(spark: SparkSession, user_behavior: DataFrame, n: int = 3) -> DataFrame:
-    out = new_output_dir(spark, "hot_items_stream")
+def run_hot_items(spark: SparkSession, user_behavior: DataFrame, n: int = 3, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "hot_items_stream")
     run_batches(hot_item_counts_stream(user_behavior), "hot_items_stream",
                 _batch_writer(f"{out}/table", lambda b: rank_closed_windows(b, "item_id", n)), out=out)
     return _empty_or_read(spark, f"{out}/table", "window_end TIMESTAMP, rank INT, item_id BIGINT, cnt BIGINT")
 
 
-def run_hot_pages(spark: SparkSession, web_log_lines: DataFrame, n: int = 3) -> DataFrame:
+def run_hot_pages(spark: SparkSession, web_log_lines: DataFrame, n: int = 3, out: str | None = None) -> DataFrame:
     counts, bad = hot_page_counts_stream(web_log_lines)
-    out = new_output_dir(spark, "hot_pages_stream")
+    out = out or new_output_dir(spark, "hot_pages_stream")
     run_append(bad, "hot_pages_stream_quarantine", out=f"{out}/quarantine")
     run_batches(counts, "hot_pages_stream", _batch_writer(f"{out}/table", lambda b: rank_closed_windows(b, "url", n)),
                 out=out)
     return _empty_or_read(spark, f"{out}/table", "window_end TIMESTAMP, rank INT, url STRING, cnt BIGINT")
 
 
-def run_word_count(spark: SparkSession, word_lines: DataFrame) -> DataFrame:
+def run_word_count(spark: SparkSession, word_lines: DataFrame, out: str | None = None) -> DataFrame:
     """Upserts each batch's changed counts into a table keyed by word; returns current counts."""
-    out = new_output_dir(spark, "word_count_stream")
+    out = out or new_output_dir(spark, "word_count_stream")
     run_batches(word_counts_stream(word_lines), "word_count_stream",
                 lambda b, i: upsert_batch(b, i, f"{out}/upserts"), mode="update", out=out)
     return read_upserts(spark, f"{out}/upserts", ["word"], ["word", "cnt"])
 
 
-def run_sensor_max(spark: SparkSession, sensor_readings: DataFrame) -> DataFrame:
-    out = new_output_dir(spark, "sensor_running_max_stream")
+def run_sensor_max(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
+    out = out or new_output_dir(spark, "sensor_running_max_stream")
     run_batches(sensor_max_stream(sensor_readings), "sensor_running_max_stream",
                 lambda b, i: upsert_batch(b, i, f"{out}/upserts"), mode="update", out=out)
     return read_upserts(spark, f"{out}/upserts", ["sensor_id"], ["sensor_id", "max_level", "readings"])
 
 
-def run_login_failures(spark: SparkSession, login_log: DataFrame) -> DataFrame:
+def run_login_failures(spark: SparkSession, login_log: DataFrame, out: str | None = None) -> DataFrame:
     df = login_failures_stream(login_log)
-    out = run_append(df, "login_failures_stream")
+    out = run_append(df, "login_failures_stream", out)
     return _read(spark, f"{out}/table", df.columns)
 
 
-def run_level_jump(spark: SparkSession, sensor_readings: DataFrame) -> DataFrame:
+def run_level_jump(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
     df = level_jump_stream(sensor_readings)
-    return _read(spark, f"{run_append(df, 'level_jump_stream')}/table", df.columns)
+    return _read(spark, f"{run_append(df, 'level_jump_stream', out)}/table", df.columns)
 
 
-def run_level_rising(spark: SparkSession, sensor_readings: DataFrame) -> DataFrame:
+def run_level_rising(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
     df = level_rising_stream(sensor_readings)
-    return _read(spark, f"{run_append(df, 'level_rising_stream')}/table", df.columns)
+    return _read(spark, f"{run_append(df, 'level_rising_stream', out)}/table", df.columns)
 
 
-def run_count_window(spark: SparkSession, sensor_readings: DataFrame) -> DataFrame:
+def run_count_window(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
     df = count_window_stream(sensor_readings)
-    return _read(spark, f"{run_append(df, 'sensor_count_window_stream')}/table", df.columns)
+    return _read(spark, f"{run_append(df, 'sensor_count_window_stream', out)}/table", df.columns)
 
 
-def run_order_timeout(spark: SparkSession, order_log: DataFrame) -> DataFrame:
+def run_order_timeout(spark: SparkSession, order_log: DataFrame, out: str | None = None) -> DataFrame:
     """Paid and timed-out creations, written under their outcome label."""
     df = order_timeout_stream(order_log)
-    out = run_append(df, "order_timeout_stream", partition_by=["outcome"])
+    out = run_append(df, "order_timeout_stream", out, partition_by=["outcome"])
     return _read(spark, f"{out}/table", df.columns)
 
 
-def run_order_reconcile(spark: SparkSession, order_log: DataFrame) -> DataFrame:
+def run_order_reconcile(spark: SparkSession, order_log: DataFrame, out: str | None = None) -> DataFrame:
     df = order_reconcile_stream(order_log)
-    return _read(spark, f"{run_append(df, 'order_reconcile_stream')}/table", df.columns)
+    return _read(spark, f"{run_append(df, 'order_reconcile_stream', out)}/table", df.columns)
 
 
-def run_ad_blacklist(spark: SparkSession, ad_clicks: DataFrame) -> DataFrame:
+def run_ad_blacklist(spark: SparkSession, ad_clicks: DataFrame, out: str | None = None) -> DataFrame:
     """Clean clicks and warnings (second output) of the streaming daily limit; returns clean clicks."""
-    out = new_output_dir(spark, "ad_blacklist_stream")
+    out = out or new_output_dir(spark, "ad_blacklist_stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -299,9 +299,9 @@ def run_ad_blacklist(spark: SparkSession, ad_clicks: DataFrame) -> DataFrame:
                           "seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts TIMESTAMP")
 
 
-def run_ad_click_counts(spark: SparkSession, ad_clicks: DataFrame) -> DataFrame:
+def run_ad_click_counts(spark: SparkSession, ad_clicks: DataFrame, out: str | None = None) -> DataFrame:
     df = ad_click_counts_stream(ad_clicks)
-    return _read(spark, f"{run_append(df, 'ad_click_counts_stream')}/table", df.columns)
+    return _read(spark, f"{run_append(df, 'ad_click_counts_stream', out)}/table", df.columns)
 
 
 # --- jobs over a folder of raw logs, read as streams -------------------------------------------
