@@ -1,0 +1,27 @@
+"""Row-level transforms: projections, explode, keyed repartitioning and running folds."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, **columns: Column) -> DataFrame:
+    """One row to one row: named output expressions."""
+    return df.select(*[c.alias(name) for name, c in columns.items()])
+
+
+def flat_map(df: DataFrame, array_col: str, out: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row to zero or more: one output row per element of an array column."""
+    return df.select(*keep, F.explode(array_col).alias(out))
+
+
+def key_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows by key, for a later per-key step that runs without another exchange."""
+    return df.repartition(*keys)
+
+
+def with_tag(df: DataFrame, tag: Column, name: str = "tag") -> DataFrame:
+    return df.withColumn(name, tag)
