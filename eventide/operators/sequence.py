@@ -38,10 +38,10 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                  following: dict[str, str] | None = None) -> DataFrame:
     """Add ordered per-key columns to ``df``.
 
-    keys       columns whose rows form one sequence
+    keys       columns whose rows form one sequence (NULL is a key value like any other)
     order      columns giving a total order within a key, e.g. ``["ts", "seq"]``
     bucket     column that never decreases along ``order`` within a key
-    unique     if given, rows equal in these columns (plus keys) count once
+    unique     delivery id columns: rows equal in them are exact copies and count once
     position   name for the 1-based ordinal of the row within its key
     running_sum, running_max
                ``{output: input}``: total / maximum of ``input`` over the key's rows
@@ -59,52 +59,56 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     following = following or {}
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    part = keys + [_B]
 
-    base = df.withColumn(_B, bucket)
+    # Non-nullable stand-ins for the keys and the bucket: joins on them infer no extra
+    # filters, so the scan below and its summary share one exchange, and NULL keys stay.
+    surrogate = []
+    base = df
+    for i, k in enumerate(keys):
+        base = base.withColumn(f"_k{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+        base = base.withColumn(f"_kn{i}", F.col(k).isNull())
+        surrogate += [f"_k{i}", f"_kn{i}"]
+    base = base.withColumn(_B, F.coalesce(bucket, F.lit(0)).cast("long"))
+    part = surrogate + [_B]
+    base = base.repartition(*part)
     if unique:
-        # Copies share key and bucket, so one hash exchange serves both the
-        # de-duplication and the bucket windows below.
-        base = base.repartition(*part).dropDuplicates(part + [c for c in unique if c not in part])
-
-    order_struct = F.struct(*order_cols)
-    summary_aggs = [F.count(F.lit(1)).alias("_n")]
-    summary_aggs += [F.sum(src).alias(f"_s_{out}") for out, src in running_sum.items()]
-    summary_aggs += [F.max(src).alias(f"_m_{out}") for out, src in running_max.items()]
-    summary_aggs += [F.max(src).alias(f"_mb_{out}") for out, src in running_max_before.items()]
-    if previous:
-        summary_aggs.append(F.max_by(F.struct(*[F.col(src).alias(out) for out, src in previous.items()]),
-                                     order_struct).alias("_last"))
-    if following:
-        summary_aggs.append(F.min_by(F.struct(*[F.col(src).alias(out) for out, src in following.items()]),
-                                     order_struct).alias("_first"))
-    summary = base.groupBy(*part).agg(*summary_aggs)
-
-    # With no keys the whole table is one sequence; the summary scan is then a single
-    # ordered pass over the buckets, one row each.
-    ws = (Window.partitionBy(*keys) if keys else Window).orderBy(_B)
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = [F.col(c) for c in part] + [F.col("_n")]
-    carry_cols.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_c_n"))
-    carry_cols += [F.sum(f"_s_{out}").over(before).alias(f"_c_s_{out}") for out in running_sum]
-    carry_cols += [F.max(f"_m_{out}").over(before).alias(f"_c_m_{out}") for out in running_max]
-    carry_cols += [F.max(f"_mb_{out}").over(before).alias(f"_c_mb_{out}") for out in running_max_before]
-    if previous:
-        carry_cols.append(F.lag("_last").over(ws).alias("_c_last"))
-    if following:
-        carry_cols.append(F.lead("_first").over(ws).alias("_c_first"))
-    carries = summary.select(*carry_cols)
+        # Rows equal in ``unique`` are exact copies, so dropping repeated rows keeps one
+        # per id. Copies share key and bucket, so the same exchange serves both, and
+        # grouping on every column (no first() buffers) leaves the plan identical in
+        # both branches below, so Spark reuses the exchange.
+        base = base.distinct()
 
     w = Window.partitionBy(*part).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    local = [F.row_number().over(w).alias("_rn")]
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_n")]
     local += [F.sum(src).over(upto).alias(f"_ls_{out}") for out, src in running_sum.items()]
     local += [F.max(src).over(upto).alias(f"_lm_{out}") for out, src in running_max.items()]
-    strictly_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local += [F.max(src).over(upto).alias(f"_lmi_{out}") for out, src in running_max_before.items()]
     local += [F.max(src).over(strictly_before).alias(f"_lmb_{out}") for out, src in running_max_before.items()]
     local += [F.lag(src).over(w).alias(f"_lp_{out}") for out, src in previous.items()]
     local += [F.lead(src).over(w).alias(f"_lf_{out}") for out, src in following.items()]
-    scanned = base.select("*", *local).join(carries, part, "inner")
+    local += [F.first(src).over(whole).alias(f"_fst_{out}") for out, src in following.items()]
+    scanned = base.select("*", *local)
+
+    # One summary row per (key, bucket): the bucket's last row already holds its totals.
+    last = scanned.where(F.col("_rn") == F.col("_n"))
+    ws = (Window.partitionBy(*surrogate) if surrogate else Window).orderBy(_B)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.col(c) for c in part]
+    carry_cols.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_c_n"))
+    carry_cols += [F.sum(f"_ls_{out}").over(before).alias(f"_c_s_{out}") for out in running_sum]
+    carry_cols += [F.max(f"_lm_{out}").over(before).alias(f"_c_m_{out}") for out in running_max]
+    carry_cols += [F.max(f"_lmi_{out}").over(before).alias(f"_c_mb_{out}") for out in running_max_before]
+    if previous:
+        carry_cols.append(F.lag(F.struct(*[F.col(src).alias(out) for out, src in previous.items()]))
+                          .over(ws).alias("_c_last"))
+    if following:
+        carry_cols.append(F.lead(F.struct(*[F.col(f"_fst_{out}").alias(out) for out in following]))
+                          .over(ws).alias("_c_first"))
+    carries = last.select(*carry_cols)
+    joined = scanned.join(carries, part, "inner")
 
     out_cols = [F.col(c) for c in df.columns]
     if position:
@@ -124,7 +128,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     for out in following:
         out_cols.append(F.when(F.col("_rn") == F.col("_n"), F.col("_c_first")[out])
                         .otherwise(F.col(f"_lf_{out}")).alias(out))
-    return scanned.select(*out_cols)
+    return joined.select(*out_cols)
 
 
 def time_bucket(epoch_col: str, width_seconds: int) -> Column:
