@@ -26,11 +26,20 @@ def words(col: Column, sep: str = " ") -> Column:
     return F.filter(F.split(col, _re_escape(sep), -1), lambda t: t != F.lit(""))
 
 
-def parse_log_time(col: Column, pattern: str = "dd/MM/yyyy:HH:mm:ss", zone: str = "UTC") -> Column:
-    """Parse a log time; impossible dates and wrong shapes give NULL instead of failing."""
-    local = F.try_to_timestamp(col, F.lit(pattern)).cast("timestamp_ntz")
-    strict = F.when(F.date_format(local, pattern) == col, local)
-    return F.convert_timezone(F.lit(zone), F.current_timezone(), strict).cast("timestamp")
+ACCESS_LOG_TIME = r"^(\d{2})/(\d{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"  # dd/MM/yyyy:HH:mm:ss
+
+
+def parse_log_time(col: Column, zone: str = "UTC") -> Column:
+    """Parse ``dd/MM/yyyy:HH:mm:ss`` read in ``zone``; wrong shapes and impossible dates give NULL.
+
+    Fields are taken apart by a pattern and assembled with ``try_make_timestamp`` in the
+    given zone, so the session's zone (and its daylight-saving gaps) plays no part.
+    """
+    def part(i: int) -> Column:
+        return F.regexp_extract(col, ACCESS_LOG_TIME, i).try_cast("int")
+
+    real = col.rlike(ACCESS_LOG_TIME) & (part(6) < 60)
+    return F.when(real, F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), part(6), F.lit(zone)))
 
 
 def decimal_long(col: Column) -> Column:

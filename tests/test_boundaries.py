@@ -121,3 +121,27 @@ def test_alarm_then_recover_pairs(spark):
     got = rows_of(sensors.alarm_then_recover(df), "a_seq", "b_seq")
     # seq 2 -> seq 4 is exactly 60 s apart, which is not within the bound.
     assert got == [(1, 3), (2, 3), (2, 5)]
+
+
+def test_results_do_not_depend_on_session_zone(spark):
+    """Window ends, days and parsed log times are the same instants under any session zone."""
+    from eventide.sources.tables import read_table
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/sf0.01"
+
+    def snapshot():
+        logs, _ = web_log_rows(read_table(spark, base, "web_log_lines"))
+        t = logs.agg(F.sum(F.unix_seconds("ts")), F.count("*")).collect()[0]
+        h = shop.hot_items(read_table(spark, base, "user_behavior")).agg(
+            F.sum(F.unix_seconds("window_end")), F.count("*")).collect()[0]
+        d = shop.item_daily_behavior(read_table(spark, base, "user_behavior")).agg(
+            F.sum(F.unix_date("day")), F.count("*")).collect()[0]
+        return tuple(t), tuple(h), tuple(d)
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
