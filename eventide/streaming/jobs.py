@@ -113,6 +113,13 @@ def level_rising_stream(sensor_readings: DataFrame, delay: str = "10 seconds", h
                        ["level"], ts_out=["rise_ts", "alert_ts"])
 
 
+def level_alerts_stream(sensor_readings: DataFrame, delay: str = "10 seconds", hold_s: int = 5,
+                        jump: int = 40) -> DataFrame:
+    """Rising and jump alerts of every sensor as one stream, ``kind`` telling them apart."""
+    return run_ordered(_readings(sensor_readings, delay), ["sensor_id"], "ts", M.LevelAlerts(hold_s * 1000, jump),
+                       ["level"], ts_out=["event_ts", "alert_ts"])
+
+
 def count_window_stream(sensor_readings: DataFrame, delay: str = "10 seconds", n: int = 10) -> DataFrame:
     return run_ordered(_readings(sensor_readings, delay), ["sensor_id"], "ts", M.CountBlocks(n), ["level"])
 
@@ -264,6 +271,23 @@ def run_level_rising(spark: SparkSession, sensor_readings: DataFrame, out: str |
     return _read(spark, f"{run_append(df, 'level_rising_stream', out)}/table", df.columns)
 
 
+def run_level_alerts(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
+    """Appends alerts of both kinds to one alert table."""
+    df = level_alerts_stream(sensor_readings)
+    return _read(spark, f"{run_append(df, 'sensor_alerts_stream', out)}/table", df.columns)
+
+
+def run_hot_categories(spark: SparkSession, user_behavior: DataFrame, n: int = 3, out: str | None = None) -> DataFrame:
+    """Top ``n`` categories by page views per closed 1 h window sliding 5 min."""
+    out = out or new_output_dir(spark, "hot_categories_stream")
+    rows = user_behavior.where(F.col("category_id").isNotNull())
+    counts = sliding_aggregate(_pv_stream(rows, "1 second").select("category_id", "ts"), "ts", "1 hour",
+                               "5 minutes", ["category_id"], {"cnt": F.count(F.lit(1))})
+    run_batches(counts, "hot_categories_stream",
+                _batch_writer(f"{out}/table", lambda b: rank_closed_windows(b, "category_id", n)), out=out)
+    return _empty_or_read(spark, f"{out}/table", "window_end TIMESTAMP, rank INT, category_id INT, cnt BIGINT")
+
+
 def run_count_window(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
     df = count_window_stream(sensor_readings)
     return _read(spark, f"{run_append(df, 'sensor_count_window_stream', out)}/table", df.columns)
@@ -347,6 +371,10 @@ def level_jump_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_level_jump(spark, _stream(spark, base_dir, "sensor_readings"))
 
 
+def hot_categories_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_hot_categories(spark, _stream(spark, base_dir, "user_behavior"))
+
+
 def level_rising_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_level_rising(spark, _stream(spark, base_dir, "sensor_readings"))
 

@@ -73,6 +73,24 @@ def test_level_jump_and_rising_stream_restart(spark):
     _same(jobs.run_level_rising(spark, src(), f"{folder}/rise"), sensors.level_rising(readings).drop("level"))
 
 
+def test_sensor_alerts_stream_equals_batch(spark):
+    readings = read_table(spark, f"{data_root()}/odd", "sensor_readings")
+    end = spark.createDataFrame([("~end", FAR, 0, 10**9)], RAW_SCHEMAS["sensor_readings"])
+    folder, files = _chunks(spark, readings.unionByName(end), "sensor_readings", 2)
+    _release(folder, files)
+    got = jobs.run_level_alerts(spark, spark.readStream.schema(RAW_SCHEMAS["sensor_readings"]).parquet(f"{folder}/live"))
+    _same(got, sensors.sensor_alerts(readings))
+
+
+def test_hot_categories_stream_windows_equal_batch(spark):
+    base = f"{data_root()}/sf0.01"
+    got = jobs.run_hot_categories(spark, stream_table(spark, base, "user_behavior"))
+    want = shop.hot_categories(read_table(spark, base, "user_behavior")).join(
+        got.select("window_end").distinct(), "window_end")
+    assert got.count() > 0
+    _same(got, want)
+
+
 def test_ad_blacklist_stream_equals_batch(spark):
     clicks = read_table(spark, f"{data_root()}/odd", "ad_clicks")
     end = spark.createDataFrame([(-1, -1, "~end", None, FAR, 10**9)], RAW_SCHEMAS["ad_clicks"])
