@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 def strip_trailing(col: Column, sep: str = " ") -> Column:
     """Drop trailing separators (a split in the log format keeps inner empty fields only)."""
+    if sep == " ":
+        return F.rtrim(col)
     return F.regexp_replace(col, f"(?:{_re_escape(sep)})+$", "")
 
 
@@ -32,14 +34,16 @@ ACCESS_LOG_TIME = r"^(\d{2})/(\d{2})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"  # dd/MM/
 def parse_log_time(col: Column, zone: str = "UTC") -> Column:
     """Parse ``dd/MM/yyyy:HH:mm:ss`` read in ``zone``; wrong shapes and impossible dates give NULL.
 
-    Fields are taken apart by a pattern and assembled with ``try_make_timestamp`` in the
+    One pattern check, one split into the six numbers, and ``try_make_timestamp`` in the
     given zone, so the session's zone (and its daylight-saving gaps) plays no part.
     """
+    parts = F.split(col, "[/:]", 6)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(col, ACCESS_LOG_TIME, i).try_cast("int")
+        return F.get(parts, i).try_cast("int")
 
-    real = col.rlike(ACCESS_LOG_TIME) & (part(6) < 60)
-    return F.when(real, F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), part(6), F.lit(zone)))
+    real = col.rlike(ACCESS_LOG_TIME) & (part(5) < 60)
+    return F.when(real, F.try_make_timestamp(part(2), part(1), part(0), part(3), part(4), part(5), F.lit(zone)))
 
 
 def decimal_long(col: Column) -> Column:
