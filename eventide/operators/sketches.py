@@ -56,7 +56,3 @@ def heavy_hitters_sliding(rows: DataFrame, ts: str, key: str, size, slide, n: in
     return ranked.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
                          F.col("rank").cast("int").alias("rank"), key, "est_cnt")
 
-
-def distinct_sketch(col: str, lg_k: int = 14):
-    """HyperLogLog sketch aggregate of a column (merge with ``F.hll_union_agg``)."""
-    return F.hll_sketch_agg(col, lg_k)

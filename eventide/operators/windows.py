@@ -116,12 +116,6 @@ def top_n(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def top_n_stream_batch(batch: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-                       n: int, rank_col: str = "rank") -> DataFrame:
-    """Top-n on a micro-batch of closed windows (each window arrives whole in one batch)."""
-    return top_n(batch, partition_by, order_by, n, rank_col)
-
-
 def window_collect(df: DataFrame, ts: str, size, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """All rows of each key and tumbling window as one sorted list, with the window bounds.
 

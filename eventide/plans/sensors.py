@@ -276,7 +276,7 @@ def sensor_side_output_job(spark, base_dir):
     return read_back(spark, out, ["seq", "branch", "side_level", "main_text"])
 
 
-# --- reference SQL (DuckDB, over the raw logs registered as views) -------------------------
+# --- expected results as DuckDB SQL over the raw logs registered as views -------------------------
 
 _READINGS = "(SELECT DISTINCT seq, sensor_id, epoch_s, level FROM sensor_readings WHERE level IS NOT NULL)"
 

@@ -208,7 +208,7 @@ def processing_time_page_views_job(spark: SparkSession, base_dir: str) -> DataFr
     return processing_time_page_views(read_table(spark, base_dir, "user_behavior"))
 
 
-# --- reference SQL (DuckDB, over the raw logs registered as views) -------------------------
+# --- expected results as DuckDB SQL over the raw logs registered as views -------------------------
 
 HOT_ITEMS_SQL = """
 WITH pv AS (SELECT DISTINCT seq, item_id, epoch_s FROM user_behavior WHERE behavior = 'pv'),

@@ -180,7 +180,7 @@ def ingest_web_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
                 ["line_id", "ip", "user_id", "ts", "method", "url"])
 
 
-# --- reference SQL (DuckDB, over the raw logs registered as views) -------------------------
+# --- expected results as DuckDB SQL over the raw logs registered as views -------------------------
 
 INGEST_USER_BEHAVIOR_SQL = """
 SELECT DISTINCT seq, user_id, item_id, category_id, behavior, make_timestamp(epoch_s * 1000000) AS ts

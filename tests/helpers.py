@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with DuckDB running reference SQL over the same Parquet files."""
+"""Comparison of a Spark result with DuckDB running expected-result SQL over the same Parquet files."""
 
 from __future__ import annotations
 
