@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import ts_seconds
 from eventide.operators.dedup import unique_deliveries, unique_rows
 from eventide.operators.patterns import followed_by
+from eventide.operators.sequence import ordered_scan, time_bucket
 from eventide.session import new_output_dir
 from eventide.sources.ingest import ORDER_STATUSES
 from eventide.sources.sinks import read_back, write_labelled
@@ -34,71 +35,97 @@ def order_timeout(order_log: DataFrame, within_s: int = 900) -> DataFrame:
                     F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("outcome"))
 
 
-_ROW = "struct<open_seq:bigint,create_e:bigint,pay_e:bigint,tx_id:string,outcome:string>"
+def _wait_outcomes(order_log: DataFrame, create_wait_s: int, pay_wait_s: int) -> DataFrame:
+    """For every event, the row it would emit if it opened a wait, and where handling resumes.
 
-
-def _reconcile_fold(events: Column, create_wait: int, pay_wait: int) -> Column:
-    """Run the create/pay state machine over one order's sorted events (JVM-side fold).
-
-    State 0 is empty, 1 waits for a pay, 2 waits for a create. An event past the
-    deadline first closes the wait; a repeat of the waiting status is ignored.
+    A create opening a wait completes with the first later pay if that pay is at or
+    before ``ts + create_wait_s``; otherwise the wait times out and handling resumes at
+    the first event past the deadline. Pays mirror this with the first later create.
+    "First later pay" is found by numbering pays; "first event past the deadline" by a
+    probe row at the deadline (sorted after every real event of that second) whose
+    running count of real events gives the position before it.
+    """
+    events = order_log.where(F.col("status").isin(*ORDER_STATUSES)).select(
+        "order_id", "epoch_s", "seq", "status", _no_empty(F.col("tx_id")).alias("tx_id"))
+    wait = F.when(F.col("status") == "create", F.lit(create_wait_s)).otherwise(F.lit(pay_wait_s))
+    real = events.select("*", F.col("seq").alias("src_seq"), F.lit(1).alias("_real"))
+    probes = events.select("order_id", (F.col("epoch_s") + wait).alias("epoch_s"),
+                           F.lit(2**63 - 1).cast("long").alias("seq"), F.lit("probe").alias("status"),
+                           F.lit(None).cast("string").alias("tx_id"), F.col("seq").alias("src_seq"),
+                           F.lit(0).alias("_real"))
+    both = real.unionByName(probes).withColumn("_pay", (F.col("status") == "pay").cast("int")).withColumn(
+        "_create", (F.col("status") == "create").cast("int"))
+    scanned = ordered_scan(both, ["order_id"], ["epoch_s", "seq"], time_bucket("epoch_s", 60), unique=["seq"],
+                           running_sum={"_pos": "_real", "_npay": "_pay", "_ncreate": "_create"})
+    rows = scanned.where(F.col("_real") == 1)
+    reach_before = scanned.where(F.col("_real") == 0).select(
+        "order_id", F.col("src_seq").alias("seq"), F.col("_pos").alias("_upto"))
+
+    def numbered(status: str, counter: str) -> DataFrame:
+        return rows.where(F.col("status") == status).select(
+            "order_id", F.col(counter).alias("_k"), F.col("_pos").alias("b_pos"), F.col("epoch_s").alias("b_e"),
+            F.col("tx_id").alias("b_tx"))
+
+    creates = rows.where(F.col("status") == "create").withColumn("_k", F.col("_npay") + 1).join(
+        numbered("pay", "_npay"), ["order_id", "_k"], "left")
+    pays = rows.where(F.col("status") == "pay").withColumn("_k", F.col("_ncreate") + 1).join(
+        numbered("create", "_ncreate"), ["order_id", "_k"], "left")
+    cand = creates.unionByName(pays).join(reach_before, ["order_id", "seq"])
+    done = F.col("b_pos").isNotNull() & (F.col("b_pos") <= F.col("_upto"))
+    is_create = F.col("status") == "create"
+    return cand.select(
+        "order_id", F.col("_pos").alias("pos"),
+        F.when(done, F.col("b_pos") + 1).otherwise(F.col("_upto") + 1).alias("nxt"),
+        F.col("seq").alias("open_seq"),
+        F.when(is_create, F.col("epoch_s")).when(done, F.col("b_e")).alias("create_e"),
+        F.when(~is_create, F.col("epoch_s")).when(done, F.col("b_e")).alias("pay_e"),
+        F.when(~is_create, F.col("tx_id")).when(done, F.col("b_tx")).alias("tx_id"),
+        F.when(done, F.lit("completed")).when(is_create, F.lit("created_not_paid"))
+        .otherwise(F.lit("paid_not_created")).alias("outcome"))
+
+
+def follow_chains(nodes: DataFrame, keys: list[str], pos: str = "pos", nxt: str = "nxt") -> DataFrame:
+    """Positions on the path from position 1 of each key along ``nxt`` (which always moves forward).
+
+    Pointer doubling: after round k the reached set holds every node within 2^k steps,
+    and the jump table maps each node to its 2^k-th successor. Each round is two
+    equi-joins on ``(key, position)``; rounds grow with the log of the path length, and
+    each round's tables are checkpointed to cut the lineage.
     """
-    def timeout_row(acc):
-        return F.struct(acc["os"].alias("open_seq"),
-                        F.when(acc["st"] == 1, acc["cts"]).alias("create_e"),
-                        F.when(acc["st"] == 2, acc["pts"]).alias("pay_e"),
-                        F.when(acc["st"] == 2, acc["tx"]).alias("tx_id"),
-                        F.when(acc["st"] == 1, F.lit("created_not_paid"))
-                        .otherwise(F.lit("paid_not_created")).alias("outcome"))
-
-    def step(acc, e):
-        expired = (acc["st"] != 0) & (e["epoch_s"] > acc["dl"])
-        out = F.when(expired, F.concat(acc["out"], F.array(timeout_row(acc)))).otherwise(acc["out"])
-        st = F.when(expired, F.lit(0)).otherwise(acc["st"])
-        is_create = e["status"] == "create"
-        opening = st == 0
-        completing = ((st == 1) & ~is_create) | ((st == 2) & is_create)
-        done = F.struct(acc["os"].alias("open_seq"),
-                        F.when(st == 1, acc["cts"]).otherwise(e["epoch_s"]).alias("create_e"),
-                        F.when(st == 1, e["epoch_s"]).otherwise(acc["pts"]).alias("pay_e"),
-                        F.when(st == 1, e["tx_id"]).otherwise(acc["tx"]).alias("tx_id"),
-                        F.lit("completed").alias("outcome"))
-        return F.struct(
-            F.when(opening, F.when(is_create, F.lit(1)).otherwise(F.lit(2)))
-             .when(completing, F.lit(0)).otherwise(st).alias("st"),
-            F.when(opening, e["epoch_s"] + F.when(is_create, F.lit(create_wait)).otherwise(F.lit(pay_wait)))
-             .otherwise(acc["dl"]).cast("bigint").alias("dl"),
-            F.when(opening, e["seq"]).otherwise(acc["os"]).alias("os"),
-            F.when(opening, F.when(is_create, e["epoch_s"])).otherwise(acc["cts"]).alias("cts"),
-            F.when(opening, F.when(~is_create, e["epoch_s"])).otherwise(acc["pts"]).alias("pts"),
-            F.when(opening, F.when(~is_create, e["tx_id"])).otherwise(acc["tx"]).alias("tx"),
-            F.when(completing, F.concat(out, F.array(done))).otherwise(out).alias("out"))
-
-    zero = F.struct(F.lit(0).alias("st"), F.lit(None).cast("bigint").alias("dl"),
-                    F.lit(None).cast("bigint").alias("os"), F.lit(None).cast("bigint").alias("cts"),
-                    F.lit(None).cast("bigint").alias("pts"), F.lit(None).cast("string").alias("tx"),
-                    F.array().cast(f"array<{_ROW}>").alias("out"))
-    return F.aggregate(events, zero, step,
-                       lambda acc: F.when(acc["st"] != 0, F.concat(acc["out"], F.array(timeout_row(acc))))
-                       .otherwise(acc["out"]))
+    from eventide.session import work_dir
+
+    work_dir(nodes.sparkSession)
+    exists = nodes.select(*keys, pos)
+    jumps = nodes.select(*keys, pos, F.col(nxt).alias("_to")).join(
+        exists.withColumnRenamed(pos, "_to"), [*keys, "_to"], "left_semi")
+    reached = nodes.where(F.col(pos) == 1).select(*keys, pos)
+    while True:
+        step = reached.join(jumps, [*keys, pos]).select(*keys, F.col("_to").alias(pos))
+        if step.isEmpty():
+            return reached
+        reached = reached.unionByName(step).checkpoint()
+        further = jumps.alias("a").join(jumps.alias("b"), [*[F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys],
+                                                           F.col("a._to") == F.col(f"b.{pos}")])
+        jumps = further.select(*[F.col(f"a.{k}") for k in keys], F.col(f"a.{pos}"), F.col("b._to")).checkpoint()
 
 
 def order_reconcile(order_log: DataFrame, create_wait_s: int = 900, pay_wait_s: int = 180) -> DataFrame:
     """Pair creates and pays arriving in either order: ``completed``, ``created_not_paid``
     (no pay within ``create_wait_s``) or ``paid_not_created`` (no create within ``pay_wait_s``).
 
-    Deadlines are inclusive. Each order's few events are folded in ``(ts, seq)`` order
-    by a JVM-side ``aggregate`` over the order's sorted event list.
+    Deadlines are inclusive; while a wait is open a repeat of the same status is ignored.
+    Each event's outcome-if-opened and resume position are computed in parallel; the
+    events that really open a wait are the chain from each order's first event.
     """
-    events = unique_deliveries(order_log.where(F.col("status").isin(*ORDER_STATUSES)), "seq")
-    per_order = events.groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct("epoch_s", "seq", "status", _no_empty(F.col("tx_id")).alias("tx_id"))))
-        .alias("_events"))
-    rows = per_order.select("order_id", F.explode(_reconcile_fold(F.col("_events"), create_wait_s, pay_wait_s))
-                            .alias("r"))
-    return rows.select(F.col("r.open_seq").alias("open_seq"), "order_id",
-                       ts_seconds("r.create_e").alias("create_ts"), ts_seconds("r.pay_e").alias("pay_ts"),
-                       F.col("r.tx_id").alias("tx_id"), F.col("r.outcome").alias("outcome"))
+    from eventide.session import work_dir
+
+    work_dir(order_log.sparkSession)
+    # One row per event; written once so the doubling rounds and the final join reuse it.
+    cand = _wait_outcomes(order_log, create_wait_s, pay_wait_s).checkpoint()
+    openers = follow_chains(cand.select("order_id", "pos", "nxt"), ["order_id"])
+    rows = cand.join(openers, ["order_id", "pos"], "left_semi")
+    return rows.select("open_seq", "order_id", ts_seconds("create_e").alias("create_ts"),
+                       ts_seconds("pay_e").alias("pay_ts"), "tx_id", "outcome")
 
 
 def order_receipt_match(order_log: DataFrame, receipt_log: DataFrame) -> DataFrame:

@@ -83,3 +83,28 @@ def test_reconcile_fold_matches_loop(spark):
         "tx_id", "outcome").collect()
     got = sorted((r[0], r[1], r[2], r[3], r[4], r[5]) for r in got)
     assert got == sorted(want, key=lambda r: (r[0], r[1]))
+
+
+def test_reconcile_random_orders_match_loop(spark):
+    """Random orders, one of them with hundreds of events, so chains need several doubling rounds."""
+    import random
+
+    rnd = random.Random(7)
+    rows, seq = [], 0
+    for oid in range(40):
+        n = 400 if oid == 0 else rnd.randint(1, 8)
+        t = 1_772_409_600 + rnd.randint(0, 5000)
+        for _ in range(n):
+            t += rnd.choice([0, 1, 30, 170, 180, 181, 600, 900, 901, 2000])
+            seq += 1
+            status = rnd.choice(["create", "pay"])
+            rows.append((oid, status, rnd.choice([None, "", f"tx{seq}"]) if status == "pay" else "", t, seq))
+    log = spark.createDataFrame(rows, "order_id long, status string, tx_id string, epoch_s long, seq long")
+    want = []
+    for oid in sorted({r[0] for r in rows}):
+        evs = sorted(((r[3], r[4], r[1], r[2] or None) for r in rows if r[0] == oid))
+        want += [(oid, *row) for row in _reconcile_loop(evs)]
+    got = orders.order_reconcile(log).select(
+        "order_id", "open_seq", F.unix_seconds("create_ts").alias("c"), F.unix_seconds("pay_ts").alias("p"),
+        "tx_id", "outcome").collect()
+    assert sorted(tuple(r) for r in got) == sorted(want, key=lambda r: (r[0], r[1]))
