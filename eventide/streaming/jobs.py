@@ -90,6 +90,22 @@ def sensor_max_stream(sensor_readings: DataFrame, copy_window: str = "1 day") ->
     return rows.groupBy("sensor_id").agg(F.max("level").alias("max_level"), F.count(F.lit(1)).alias("readings"))
 
 
+def allowed_lateness_stream(sensor_readings: DataFrame, size: str = "2 seconds", delay: str = "2 seconds",
+                            lateness: str = "3 seconds") -> DataFrame:
+    """Tumbling counts per sensor kept open ``lateness`` past the watermark (update mode).
+
+    The state lives until the watermark passes ``window end + lateness``; a late reading
+    within that time updates the window and its new count is emitted again, so the
+    sink upserts by sensor and window.
+    """
+    from eventide.functions.time import to_micros
+
+    rows = sensor_readings.withColumn("ts", ts_seconds("epoch_s"))
+    total = f"{to_micros(delay) + to_micros(lateness)} microseconds"
+    rows = rows.withWatermark("ts", total).dropDuplicates(["seq", "ts"])
+    return tumbling_aggregate(rows, "ts", size, ["sensor_id"], [F.count(F.lit(1)).alias("cnt")])
+
+
 def login_failures_stream(login_log: DataFrame, delay: str = "10 seconds", fails: int = 2,
                           within_s: int = 2) -> DataFrame:
     rows = login_log.withColumn("ts", ts_seconds("epoch_s"))
@@ -248,6 +264,14 @@ def run_word_count(spark: SparkSession, word_lines: DataFrame, out: str | None =
     return read_upserts(spark, f"{out}/upserts", ["word"], ["word", "cnt"])
 
 
+def run_allowed_lateness(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
+    """Upserts updated window counts by sensor and window; returns the current counts."""
+    out = out or new_output_dir(spark, "sensor_allowed_lateness_stream")
+    run_batches(allowed_lateness_stream(sensor_readings), "sensor_allowed_lateness_stream",
+                lambda b, i: upsert_batch(b, i, f"{out}/upserts"), mode="update", out=out)
+    return read_upserts(spark, f"{out}/upserts", ["sensor_id", "window_end"], ["sensor_id", "window_end", "cnt"])
+
+
 def run_sensor_max(spark: SparkSession, sensor_readings: DataFrame, out: str | None = None) -> DataFrame:
     out = out or new_output_dir(spark, "sensor_running_max_stream")
     run_batches(sensor_max_stream(sensor_readings), "sensor_running_max_stream",

@@ -135,3 +135,11 @@ def test_window_streams_never_exceed_batch(spark, name):
     joined = got.alias("g").join(want.alias("w"), [F.col(f"g.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys])
     assert joined.count() == got.count()
     assert joined.where(F.col(f"g.{value}") != F.col(f"w.{value}")).count() == 0
+
+
+def test_allowed_lateness_stream_counts_every_reading_of_one_batch(spark):
+    """In a single micro-batch nothing is late, so the upserted counts equal plain window counts."""
+    base = f"{data_root()}/sf0.01"
+    got = jobs.run_allowed_lateness(spark, stream_table(spark, base, "sensor_readings"))
+    want = sensors.late_drop(read_table(spark, base, "sensor_readings"), delay_s=10**9)
+    _same(got, want)
