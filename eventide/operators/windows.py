@@ -71,16 +71,14 @@ def sliding_aggregate(df: DataFrame, ts: str, size, slide, keys: Sequence[str],
                        *keys, *pane_aggs)
 
 
-def _sweep(panes: DataFrame, keys: Sequence[str], values: list[str], overlap: int, slide_us: int) -> DataFrame:
-    """Window totals from pane totals by a sweep line instead of fanning panes out.
+def _segments(panes: DataFrame, keys: Sequence[str], values: list[str], overlap: int) -> DataFrame:
+    """Per key, maximal runs of window ends ``[_pos, _next)`` over which the window totals are constant.
 
     A pane ``p`` enters the windows ending at ``p + 1`` and leaves after ``p + overlap``.
     Per key, each pane adds its totals at ``p + 1`` and subtracts them at
     ``p + overlap + 1``; a running sum over these breakpoints (an ``ordered_scan``, so a
     hot key stays parallel) gives the totals on each segment up to the next breakpoint.
-    Segments are expanded to one row per window end only in the final projection, so
-    the ``overlap``-fold rows are never shuffled. The first value must be a count:
-    segments where it is 0 hold no rows and give no windows.
+    The first value must be a count: segments where it is 0 hold no rows and are dropped.
     """
     from eventide.operators.sequence import ordered_scan
 
@@ -92,11 +90,49 @@ def _sweep(panes: DataFrame, keys: Sequence[str], values: list[str], overlap: in
     scanned = ordered_scan(merged, keys, ["_pos"], F.floor(F.col("_pos") / F.lit(overlap * 16)).cast("long"),
                            running_sum={f"_t_{v}": v for v in values}, following={"_next": "_pos"})
     live = scanned.where(F.col(f"_t_{values[0]}") > 0)
-    ends = live.select(*keys, *[F.col(f"_t_{v}").alias(v) for v in values],
-                       F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
+    return live.select(*keys, "_pos", "_next", *[F.col(f"_t_{v}").alias(v) for v in values])
+
+
+def _expand(segments: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return segments.select(*keys, *values, F.explode(F.sequence(F.col("_pos"), F.col("_next") - 1)).alias("_end"))
+
+
+def _sweep(panes: DataFrame, keys: Sequence[str], values: list[str], overlap: int, slide_us: int) -> DataFrame:
+    """Window totals from pane totals by a sweep line instead of fanning panes out.
+
+    Segments are expanded to one row per window end only in the final projection, so
+    the ``overlap``-fold rows are never shuffled.
+    """
+    ends = _expand(_segments(panes, keys, values, overlap), keys, values)
     return ends.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"), *keys, *values)
 
 
+def sliding_top_counts(df: DataFrame, ts: str, size, slide, key: str, n: int) -> DataFrame:
+    """Top ``n`` keys by row count per sliding window (count descending, key ascending).
+
+    Exact, and cheaper than ranking every (window, key) pair: keys seen at least twice
+    in a window always rank above keys seen once, so windows are first ranked over
+    segments with count >= 2, and count-1 segments are expanded only for windows that
+    still have a free rank (an anti-join against the windows already full).
+    Output: ``window_end``, ``rank``, the key, ``cnt``.
+    """
+    size_us, slide_us = to_micros(size), to_micros(slide)
+    if size_us % slide_us:
+        raise ValueError("window size must be a multiple of the slide")
+    overlap = size_us // slide_us
+    panes = df.groupBy(F.floor(micros(ts) / F.lit(slide_us)).cast("long").alias("_pane"), key).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    segments = _segments(panes, [key], ["cnt"], overlap)
+    by_count = [F.col("cnt").desc(), F.col(key).asc()]
+    heavy = top_n(_expand(segments.where(F.col("cnt") >= 2), [key], ["cnt"]), ["_end"], by_count, n)
+    full = heavy.where(F.col("rank") == n).select("_end")
+    light = _expand(segments.where(F.col("cnt") == 1), [key], ["cnt"]).join(full, "_end", "left_anti")
+    light_top = top_n(light, ["_end"], [F.col(key).asc()], n)
+    ranked = top_n(heavy.drop("rank").unionByName(light_top.drop("rank")), ["_end"], by_count, n)
+    return ranked.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
+                         F.col("rank").cast("int").alias("rank"), key, "cnt")
+
+
 def sliding_aggregate_expand(df: DataFrame, ts: str, size, slide, keys: Sequence[str],
                              aggs: dict[str, Column]) -> DataFrame:
     """Any aggregate over sliding windows using ``F.window`` (one copy of a row per window)."""

@@ -9,7 +9,7 @@ from eventide.functions.text import render_rank_report
 from eventide.functions.time import micros, to_micros, ts_seconds, utc_day
 from eventide.operators.dedup import unique_deliveries
 from eventide.operators.sketches import heavy_hitters_sliding
-from eventide.operators.windows import sliding_aggregate, top_n, tumbling_aggregate
+from eventide.operators.windows import sliding_top_counts, tumbling_aggregate
 from eventide.session import new_output_dir
 from eventide.sources.sinks import read_back, write_table
 from eventide.sources.tables import read_table
@@ -25,9 +25,7 @@ def page_view_rows(user_behavior: DataFrame) -> DataFrame:
 
 def hot_ranking(rows: DataFrame, key: str, n: int = 3, size="1 hour", slide="5 minutes") -> DataFrame:
     """Top ``n`` keys by row count per sliding window, ties broken by key ascending."""
-    counts = sliding_aggregate(rows.select(key, "ts"), "ts", size, slide, [key], {"cnt": F.count(F.lit(1))})
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, "cnt")
+    return sliding_top_counts(rows.select(key, "ts"), "ts", size, slide, key, n)
 
 
 def hot_items(user_behavior: DataFrame, n: int = 3, size="1 hour", slide="5 minutes") -> DataFrame:

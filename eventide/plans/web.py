@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from eventide.operators.windows import sliding_aggregate, top_n
+from eventide.operators.windows import sliding_top_counts
 from eventide.session import new_output_dir
 from eventide.sources.ingest import web_log_rows
 from eventide.sources.sinks import write_table
@@ -19,9 +17,7 @@ def hot_pages(web_log_lines: DataFrame, n: int = 3, size="10 minutes", slide="5
     URLs are compared as exact text; ties rank by URL in code-point order.
     """
     valid, bad = web_log_rows(web_log_lines, zone)
-    counts = sliding_aggregate(valid.select("url", "ts"), "ts", size, slide, ["url"], {"cnt": F.count(F.lit(1))})
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "url", "cnt"), bad
+    return sliding_top_counts(valid.select("url", "ts"), "ts", size, slide, "url", n), bad
 
 
 def hot_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
