@@ -171,9 +171,10 @@ def ad_limit_stream(ad_clicks: DataFrame, delay: str = "10 seconds", limit: int
 
 def ad_click_counts_stream(ad_clicks: DataFrame, delay: str = "10 seconds", size: str = "1 hour",
                            slide: str = "5 seconds") -> DataFrame:
+    from eventide.streaming.sliding import sliding_counts_stream
+
     clean = ad_limit_stream(ad_clicks, delay).where(F.col("kind") == "clean")
-    return sliding_aggregate(clean.select("user_id", "ad_id", "ts"), "ts", size, slide, ["user_id", "ad_id"],
-                             {"cnt": F.count(F.lit(1))})
+    return sliding_counts_stream(clean.select("user_id", "ad_id", "ts"), "ts", ["user_id", "ad_id"], size, slide)
 
 
 # --- running to completion -------------------------------------------------------------------

@@ -143,3 +143,21 @@ def test_allowed_lateness_stream_counts_every_reading_of_one_batch(spark):
     got = jobs.run_allowed_lateness(spark, stream_table(spark, base, "sensor_readings"))
     want = sensors.late_drop(read_table(spark, base, "sensor_readings"), delay_s=10**9)
     _same(got, want)
+
+
+def test_ad_click_counts_stream_restart_equals_batch(spark):
+    """Clicks in three arrival-ordered files with a restart; pane state and timers carry over."""
+    clicks = read_table(spark, f"{data_root()}/odd", "ad_clicks")
+    end = spark.createDataFrame([(-1, -1, "~end", None, FAR, 10**9)], RAW_SCHEMAS["ad_clicks"])
+    folder, files = _chunks(spark, clicks.unionByName(end), "ad_clicks", 3)
+
+    def src():
+        return spark.readStream.schema(RAW_SCHEMAS["ad_clicks"]).parquet(f"{folder}/live")
+
+    _release(folder, files[:2])
+    jobs.run_ad_click_counts(spark, src(), f"{folder}/out")
+    _release(folder, files[2:])
+    got = jobs.run_ad_click_counts(spark, src(), f"{folder}/out")
+    want = ads.ad_click_counts(ads.ad_blacklist(clicks)[0])
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
