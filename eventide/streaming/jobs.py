@@ -59,9 +59,11 @@ def hot_item_counts_stream(user_behavior: DataFrame, delay: str = "1 second", si
 
 def hot_page_counts_stream(web_log_lines: DataFrame, delay: str = "1 minute", size: str = "10 minutes",
                            slide: str = "5 seconds") -> tuple[DataFrame, DataFrame]:
+    from eventide.streaming.sliding import sliding_counts_stream
+
     valid, bad = web_log_rows(web_log_lines)
-    counts = sliding_aggregate(valid.select("url", "ts").withWatermark("ts", delay), "ts", size, slide, ["url"],
-                               {"cnt": F.count(F.lit(1))})
+    # 120 windows per pane: per-pane state and a sweep at window close instead of chained windows.
+    counts = sliding_counts_stream(valid.select("url", "ts").withWatermark("ts", delay), "ts", ["url"], size, slide)
     return counts, bad
 
 

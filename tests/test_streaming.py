@@ -161,3 +161,14 @@ def test_ad_click_counts_stream_restart_equals_batch(spark):
     want = ads.ad_click_counts(ads.ad_blacklist(clicks)[0])
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_hot_pages_stream_windows_equal_batch(spark):
+    from eventide.plans import web
+
+    base = f"{data_root()}/sf0.01"
+    got = jobs.run_hot_pages(spark, stream_table(spark, base, "web_log_lines"))
+    want = web.hot_pages(read_table(spark, base, "web_log_lines"))[0].join(
+        got.select("window_end").distinct(), "window_end")
+    assert got.count() > 0
+    _same(got, want)
