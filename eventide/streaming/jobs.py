@@ -428,11 +428,27 @@ def ad_click_counts_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def processing_time_page_views_stream(user_behavior: DataFrame, size: str = "1 hour") -> DataFrame:
     """Page views per hour of arrival (processing) time, counted as rows are read."""
-    pv = user_behavior.where(F.col("behavior") == "pv").withColumn("ts", F.current_timestamp())
+    pv = user_behavior.where(F.col("behavior") == "pv").withColumn("_arrival", ts_seconds("seq"))
+    # Copies are removed under a watermark on the arrival number (see sensor_max_stream).
+    pv = pv.withWatermark("_arrival", "1 day").dropDuplicates(["seq", "_arrival"])
+    pv = pv.withColumn("ts", F.current_timestamp())
     return pv.groupBy(F.window("ts", interval_text(size)).alias("w")).agg(F.count(F.lit(1)).alias("pv")).select(
         F.col("w.end").alias("window_end"), "pv")
 
 
+def run_processing_time_page_views(spark: SparkSession, user_behavior: DataFrame,
+                                   out: str | None = None) -> DataFrame:
+    """Upserts page views per hour of arrival time; returns the current counts."""
+    out = out or new_output_dir(spark, "processing_time_page_views_stream")
+    run_batches(processing_time_page_views_stream(user_behavior), "processing_time_page_views_stream",
+                lambda b, i: upsert_batch(b, i, f"{out}/upserts"), mode="update", out=out)
+    return read_upserts(spark, f"{out}/upserts", ["window_end"], ["window_end", "pv"])
+
+
+def processing_time_page_views_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_processing_time_page_views(spark, _stream(spark, base_dir, "user_behavior"))
+
+
 SENSOR_RUNNING_MAX_STREAM_SQL = """
 SELECT sensor_id, max(level) AS max_level, CAST(count(DISTINCT seq) AS BIGINT) AS readings
 FROM sensor_readings WHERE level IS NOT NULL GROUP BY sensor_id

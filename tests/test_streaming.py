@@ -172,3 +172,10 @@ def test_hot_pages_stream_windows_equal_batch(spark):
         got.select("window_end").distinct(), "window_end")
     assert got.count() > 0
     _same(got, want)
+
+
+def test_processing_time_page_views_stream_counts_every_view_once(spark):
+    base = f"{data_root()}/odd"
+    got = jobs.run_processing_time_page_views(spark, stream_table(spark, base, "user_behavior"))
+    views = read_table(spark, base, "user_behavior").where("behavior = 'pv'").select("seq").distinct().count()
+    assert got.agg(F.sum("pv")).collect()[0][0] == views
