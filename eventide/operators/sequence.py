@@ -35,7 +35,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
                  running_max: dict[str, str] | None = None,
                  running_max_before: dict[str, str] | None = None,
                  previous: dict[str, str] | None = None,
-                 following: dict[str, str] | None = None) -> DataFrame:
+                 following: dict[str, str] | None = None,
+                 keep_layout: bool = False) -> DataFrame:
     """Add ordered per-key columns to ``df``.
 
     keys       columns whose rows form one sequence (NULL is a key value like any other)
@@ -51,6 +52,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     previous, following
                ``{output: input}``: ``input`` of the previous / next row of the key,
                NULL for the first / last row
+    keep_layout
+               keep the internal key and slice columns, so a second scan of the result
+               with the same keys and bucket reuses its partitioning without a shuffle
     """
     running_sum = running_sum or {}
     running_max = running_max or {}
@@ -62,15 +66,15 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
 
     # Non-nullable stand-ins for the keys and the bucket: joins on them infer no extra
     # filters, so the scan below and its summary share one exchange, and NULL keys stay.
-    surrogate = []
-    base = df
-    for i, k in enumerate(keys):
-        base = base.withColumn(f"_k{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
-        base = base.withColumn(f"_kn{i}", F.col(k).isNull())
-        surrogate += [f"_k{i}", f"_kn{i}"]
-    base = base.withColumn(_B, F.coalesce(bucket, F.lit(0)).cast("long"))
+    surrogate = [c for i in range(len(keys)) for c in (f"_k{i}", f"_kn{i}")]
     part = surrogate + [_B]
-    base = base.repartition(*part)
+    laid_out = all(c in df.columns for c in part)
+    base = df
+    if not laid_out:
+        for i, k in enumerate(keys):
+            base = base.withColumn(f"_k{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+            base = base.withColumn(f"_kn{i}", F.col(k).isNull())
+        base = base.withColumn(_B, F.coalesce(bucket, F.lit(0)).cast("long")).repartition(*part)
     if unique:
         # Rows equal in ``unique`` are exact copies, so dropping repeated rows keeps one
         # per id. Copies share key and bucket, so the same exchange serves both, and
@@ -111,6 +115,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     joined = scanned.join(carries, part, "inner")
 
     out_cols = [F.col(c) for c in df.columns]
+    if keep_layout and not laid_out:
+        out_cols += [F.col(c) for c in part]
     if position:
         out_cols.append((F.col("_c_n") + F.col("_rn")).alias(position))
     for out in running_sum:

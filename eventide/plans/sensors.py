@@ -57,7 +57,7 @@ def level_rising(sensor_readings: DataFrame, hold_s: int = 5) -> DataFrame:
     "the next run" is an equi-join on ``(sensor, run + 1)``.
     """
     prev = ordered_scan(readings_with_level(sensor_readings), KEY, ORDER, _bucket(), unique=["seq"],
-                        previous={"_prev": "level"})
+                        previous={"_prev": "level"}, keep_layout=True)
     flagged = (prev.withColumn("_start", (F.col("_prev").isNull() | (F.col("level") < F.col("_prev"))).cast("int"))
                .withColumn("_rise", F.col("level") > F.col("_prev")))
     runs = ordered_scan(flagged, KEY, ORDER, _bucket(), running_sum={"_run": "_start"})
