@@ -16,7 +16,7 @@ from eventide.functions.text import decimal_long, field, parse_log_time, split_k
 from eventide.functions.time import ts_millis, ts_seconds, utc_day
 from eventide.operators.dedup import unique_deliveries, unique_rows
 from eventide.session import new_output_dir
-from eventide.sources.sinks import read_back, write_table
+from eventide.sources.sinks import kept, read_back, write_table
 from eventide.sources.tables import read_table
 
 BEHAVIORS = ("pv", "cart", "fav", "buy")  # valid shop behaviors, exact text
@@ -24,64 +24,84 @@ LOGIN_STATUSES = ("success", "fail")      # valid login outcomes, exact text
 ORDER_STATUSES = ("create", "pay")        # valid order events, exact text
 
 
-def _split_valid(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+class Split(tuple):
+    """``(valid, quarantine)``, plus ``shared``: the frame both are taken from.
+
+    Writers cache ``shared`` while writing both outputs, so the de-duplication and
+    parsing run once.
+    """
+
+    def __new__(cls, valid: DataFrame, quarantine: DataFrame, shared: DataFrame):
+        split = super().__new__(cls, (valid, quarantine))
+        split.shared = shared
+        return split
+
+
+def _split_valid(df: DataFrame, reason: Column) -> Split:
     tagged = df.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    return Split(tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull()),
+                 tagged)
+
+
+def _no_rejects(rows: DataFrame) -> Split:
+    return Split(rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string")), rows)
 
 
-def user_behavior_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def user_behavior_rows(raw: DataFrame) -> Split:
     """Valid shop events: behavior exactly one of pv, cart, fav, buy; one row per seq."""
     rows = unique_deliveries(raw, "seq")
     reason = F.when(F.col("behavior").isNull() | ~F.col("behavior").isin(*BEHAVIORS), F.lit("unknown_behavior"))
-    valid, bad = _split_valid(rows, reason)
-    valid = valid.select("seq", "user_id", "item_id", "category_id", "behavior", ts_seconds("epoch_s").alias("ts"))
-    return valid, bad
+    split = _split_valid(rows, reason)
+    valid = split[0].select("seq", "user_id", "item_id", "category_id", "behavior", ts_seconds("epoch_s").alias("ts"))
+    return Split(valid, split[1], split.shared)
 
 
-def ad_click_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ad_click_rows(raw: DataFrame) -> Split:
     """Typed ad clicks, one per seq; times are seconds. Nothing is rejected."""
     rows = unique_deliveries(raw, "seq").select("seq", "user_id", "ad_id", "province", "city",
                                                 ts_seconds("epoch_s").alias("ts"))
-    return rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    return _no_rejects(rows)
 
 
-def login_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def login_rows(raw: DataFrame) -> Split:
     """Valid logins: status exactly success or fail (NULL ip allowed); one row per seq."""
     rows = unique_deliveries(raw, "seq")
     reason = F.when(F.col("status").isNull() | ~F.col("status").isin(*LOGIN_STATUSES), F.lit("unknown_status"))
-    valid, bad = _split_valid(rows, reason)
-    return valid.select("seq", "user_id", "ip", "status", ts_seconds("epoch_s").alias("ts")), bad
+    split = _split_valid(rows, reason)
+    return Split(split[0].select("seq", "user_id", "ip", "status", ts_seconds("epoch_s").alias("ts")), split[1],
+                 split.shared)
 
 
-def order_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def order_rows(raw: DataFrame) -> Split:
     """Valid order events: status exactly create or pay; empty tx_id becomes NULL; one row per seq."""
     rows = unique_deliveries(raw, "seq")
     reason = F.when(F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES), F.lit("unknown_status"))
-    valid, bad = _split_valid(rows, reason)
+    split = _split_valid(rows, reason)
     tx = F.when(F.col("tx_id") == "", F.lit(None)).otherwise(F.col("tx_id"))
-    return valid.select("seq", "order_id", "status", tx.alias("tx_id"), ts_seconds("epoch_s").alias("ts")), bad
+    return Split(split[0].select("seq", "order_id", "status", tx.alias("tx_id"), ts_seconds("epoch_s").alias("ts")),
+                 split[1], split.shared)
 
 
-def receipt_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def receipt_rows(raw: DataFrame) -> Split:
     """Typed receipts; exact repeats count once (receipts carry no delivery id)."""
     rows = unique_rows(raw.select("tx_id", "pay_channel", "epoch_s"))
     rows = rows.select("tx_id", "pay_channel", ts_seconds("epoch_s").alias("ts"))
-    return rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    return _no_rejects(rows)
 
 
-def sensor_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sensor_rows(raw: DataFrame) -> Split:
     """Typed water-level readings, one per seq; NULL levels stay, 0 is a real level."""
     rows = unique_deliveries(raw, "seq").select("seq", "sensor_id", ts_seconds("epoch_s").alias("ts"), "level")
-    return rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    return _no_rejects(rows)
 
 
-def market_event_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def market_event_rows(raw: DataFrame) -> Split:
     """Typed marketing events with millisecond times. Rows have no id, so all rows stay."""
     rows = raw.select("channel", "behavior", ts_millis("epoch_ms").alias("ts"))
-    return rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    return _no_rejects(rows)
 
 
-def web_log_rows(lines: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
+def web_log_rows(lines: DataFrame, zone: str = "UTC") -> Split:
     """Parse access-log lines ``ip user - dd/MM/yyyy:HH:mm:ss zone METHOD url``.
 
     Trailing spaces are dropped and the line is split on every single space, inner
@@ -98,11 +118,11 @@ def web_log_rows(lines: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFr
         "line_id", field(F.col("_f"), 0).alias("ip"), decimal_long(field(F.col("_f"), 1)).alias("user_id"),
         F.col("_ts").alias("ts"), field(F.col("_f"), 5).alias("method"), field(F.col("_f"), 6).alias("url"))
     bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-    return valid, bad
+    return Split(valid, bad, tagged)
 
 
 def ingest(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFrame,
-           date_col: str | None = "ts") -> tuple[str, str]:
+           date_col: str | None = "ts", shared: DataFrame | None = None) -> tuple[str, str]:
     """Write valid rows (partitioned by UTC date of ``date_col``) and the quarantine.
 
     Returns the two folder paths.
@@ -112,8 +132,9 @@ def ingest(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFra
     if date_col:
         valid = valid.withColumn("date", utc_day(date_col))
         partition = ["date"]
-    write_table(valid, f"{out}/clean", partition)
-    write_table(quarantine, f"{out}/quarantine")
+    with kept(shared if shared is not None else valid):
+        write_table(valid, f"{out}/clean", partition)
+        write_table(quarantine, f"{out}/quarantine")
     return f"{out}/clean", f"{out}/quarantine"
 
 
@@ -132,16 +153,16 @@ def ingest_report(spark: SparkSession, raw: DataFrame, clean_path: str, quaranti
 
 def _job(spark: SparkSession, base_dir: str, table: str, name: str, rows_fn, columns: Sequence[str],
          date_col: str | None = "ts") -> DataFrame:
-    valid, bad = rows_fn(read_table(spark, base_dir, table))
-    clean, _ = ingest(spark, name, valid, bad, date_col)
+    split = rows_fn(read_table(spark, base_dir, table))
+    clean, _ = ingest(spark, name, split[0], split[1], date_col, split.shared)
     return read_back(spark, clean, columns)
 
 
 def ingest_user_behavior_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean shop events partitioned by date, a quarantine, and a counts report beside them."""
     raw = read_table(spark, base_dir, "user_behavior")
-    valid, bad = user_behavior_rows(raw)
-    clean, quarantine = ingest(spark, "ingest_user_behavior", valid, bad)
+    split = user_behavior_rows(raw)
+    clean, quarantine = ingest(spark, "ingest_user_behavior", split[0], split[1], shared=split.shared)
     report_path = clean.rsplit("/", 1)[0] + "/report"
     write_table(ingest_report(spark, raw, clean, quarantine), report_path)
     return read_back(spark, clean, ["seq", "user_id", "item_id", "category_id", "behavior", "ts"])

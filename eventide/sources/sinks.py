@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,23 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     return df.select(*columns) if columns else df
 
 
+@contextmanager
+def kept(*frames: DataFrame):
+    """Keep frames that feed several writes for the duration of the writes.
+
+    Each write is its own Spark job; without this every output would recompute the
+    shared scans and shuffles. Cached blocks lost with an executor are recomputed from
+    lineage, and the cache is released when the writes are done.
+    """
+    for f in frames:
+        f.persist()
+    try:
+        yield
+    finally:
+        for f in frames:
+            f.unpersist()
+
+
 def write_labelled(df: DataFrame, path: str, label_col: str = "label") -> str:
     """Emit each row under its label: one folder per label value."""
     return write_table(df, path, partition_by=[label_col])
