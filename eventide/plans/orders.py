@@ -56,7 +56,7 @@ def _wait_outcomes(order_log: DataFrame, create_wait_s: int, pay_wait_s: int) ->
     both = real.unionByName(probes).withColumn("_pay", (F.col("status") == "pay").cast("int")).withColumn(
         "_create", (F.col("status") == "create").cast("int"))
     scanned = ordered_scan(both, ["order_id"], ["epoch_s", "seq"], time_bucket("epoch_s", 60), unique=["seq"],
-                           running_sum={"_pos": "_real", "_npay": "_pay", "_ncreate": "_create"})
+                           running_sum={"_pos": "_real", "_npay": "_pay", "_ncreate": "_create"}).persist()
     rows = scanned.where(F.col("_real") == 1)
     reach_before = scanned.where(F.col("_real") == 0).select(
         "order_id", F.col("src_seq").alias("seq"), F.col("_pos").alias("_upto"))
@@ -73,7 +73,7 @@ def _wait_outcomes(order_log: DataFrame, create_wait_s: int, pay_wait_s: int) ->
     cand = creates.unionByName(pays).join(reach_before, ["order_id", "seq"])
     done = F.col("b_pos").isNotNull() & (F.col("b_pos") <= F.col("_upto"))
     is_create = F.col("status") == "create"
-    return cand.select(
+    out = cand.select(
         "order_id", F.col("_pos").alias("pos"),
         F.when(done, F.col("b_pos") + 1).otherwise(F.col("_upto") + 1).alias("nxt"),
         F.col("seq").alias("open_seq"),
@@ -82,6 +82,11 @@ def _wait_outcomes(order_log: DataFrame, create_wait_s: int, pay_wait_s: int) ->
         F.when(~is_create, F.col("tx_id")).when(done, F.col("b_tx")).alias("tx_id"),
         F.when(done, F.lit("completed")).when(is_create, F.lit("created_not_paid"))
         .otherwise(F.lit("paid_not_created")).alias("outcome"))
+    # One row per event, written once: its five branches share the cached scan, and the
+    # doubling rounds and the final join read the written copy.
+    written = out.checkpoint()
+    scanned.unpersist()
+    return written
 
 
 def follow_chains(nodes: DataFrame, keys: list[str], pos: str = "pos", nxt: str = "nxt") -> DataFrame:
@@ -89,24 +94,37 @@ def follow_chains(nodes: DataFrame, keys: list[str], pos: str = "pos", nxt: str
 
     Pointer doubling: after round k the reached set holds every node within 2^k steps,
     and the jump table maps each node to its 2^k-th successor. Each round is two
-    equi-joins on ``(key, position)``; rounds grow with the log of the path length, and
-    each round's tables are checkpointed to cut the lineage.
+    equi-joins on ``(key, position)``; rounds grow with the log of the path length; round
+    tables are cached, and every third round checkpointed to cut the lineage.
     """
     from eventide.session import work_dir
 
     work_dir(nodes.sparkSession)
     exists = nodes.select(*keys, pos)
     jumps = nodes.select(*keys, pos, F.col(nxt).alias("_to")).join(
-        exists.withColumnRenamed(pos, "_to"), [*keys, "_to"], "left_semi")
-    reached = nodes.where(F.col(pos) == 1).select(*keys, pos)
-    while True:
-        step = reached.join(jumps, [*keys, pos]).select(*keys, F.col("_to").alias(pos))
-        if step.isEmpty():
-            return reached
-        reached = reached.unionByName(step).checkpoint()
-        further = jumps.alias("a").join(jumps.alias("b"), [*[F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys],
-                                                           F.col("a._to") == F.col(f"b.{pos}")])
-        jumps = further.select(*[F.col(f"a.{k}") for k in keys], F.col(f"a.{pos}"), F.col("b._to")).checkpoint()
+        exists.withColumnRenamed(pos, "_to"), [*keys, "_to"], "left_semi").persist()
+    reached = nodes.where(F.col(pos) == 1).select(*keys, pos).persist()
+    held = [jumps, reached]
+    rounds = 0
+    try:
+        while True:
+            step = reached.join(jumps, [*keys, pos]).select(*keys, F.col("_to").alias(pos))
+            if step.isEmpty():
+                return reached.checkpoint()
+            rounds += 1
+            further = jumps.alias("a").join(
+                jumps.alias("b"), [*[F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys], F.col("a._to") == F.col(f"b.{pos}")])
+            reached = reached.unionByName(step)
+            jumps = further.select(*[F.col(f"a.{k}") for k in keys], F.col(f"a.{pos}"), F.col("b._to"))
+            # Cached rounds keep the loop cheap; every third round the lineage is cut on disk.
+            if rounds % 3 == 0:
+                reached, jumps = reached.checkpoint(), jumps.checkpoint()
+            else:
+                reached, jumps = reached.persist(), jumps.persist()
+            held += [reached, jumps]
+    finally:
+        for frame in held:
+            frame.unpersist()
 
 
 def order_reconcile(order_log: DataFrame, create_wait_s: int = 900, pay_wait_s: int = 180) -> DataFrame:
@@ -120,8 +138,7 @@ def order_reconcile(order_log: DataFrame, create_wait_s: int = 900, pay_wait_s:
     from eventide.session import work_dir
 
     work_dir(order_log.sparkSession)
-    # One row per event; written once so the doubling rounds and the final join reuse it.
-    cand = _wait_outcomes(order_log, create_wait_s, pay_wait_s).checkpoint()
+    cand = _wait_outcomes(order_log, create_wait_s, pay_wait_s)
     openers = follow_chains(cand.select("order_id", "pos", "nxt"), ["order_id"])
     rows = cand.join(openers, ["order_id", "pos"], "left_semi")
     return rows.select("open_seq", "order_id", ts_seconds("create_e").alias("create_ts"),
