@@ -171,6 +171,21 @@ def ad_limit_stream(ad_clicks: DataFrame, delay: str = "10 seconds", limit: int
                        ts_out=["ts"], event_time_out="ts")
 
 
+def ad_limit_wall_clock_stream(ad_clicks: DataFrame, limit: int = 100) -> DataFrame:
+    """The daily click limit in processing time: clicks counted as they arrive, per user and ad,
+    and the count reset by a wall-clock timer at the next UTC midnight (output ``ts`` is the
+    processing time at which a click was handled).
+
+    Pending wall-clock timers keep a query running, so run this with a processing-time
+    trigger rather than ``availableNow``.
+    """
+    from eventide.streaming.ordered import run_arrival
+
+    rows = ad_clicks.withColumn("ts", ts_seconds("epoch_s"))
+    return run_arrival(rows, ["user_id", "ad_id"], "ts", M.DailyClickLimit(limit), ["province", "city"],
+                       ts_out=["ts"])
+
+
 def ad_click_counts_stream(ad_clicks: DataFrame, delay: str = "10 seconds", size: str = "1 hour",
                            slide: str = "5 seconds") -> DataFrame:
     from eventide.streaming.sliding import sliding_counts_stream

@@ -179,3 +179,31 @@ def test_processing_time_page_views_stream_counts_every_view_once(spark):
     got = jobs.run_processing_time_page_views(spark, stream_table(spark, base, "user_behavior"))
     views = read_table(spark, base, "user_behavior").where("behavior = 'pv'").select("seq").distinct().count()
     assert got.agg(F.sum("pv")).collect()[0][0] == views
+
+
+def test_processing_time_click_limit_single_batch(spark):
+    """In processing time the limit counts clicks in arrival order per user and ad; within one
+    micro-batch that is (ts, seq) order, so the passing seqs equal the batch job whenever no
+    user and ad pair spans two UTC days."""
+    clicks = spark.createDataFrame(
+        [(1, 7, "P", "C", 1_772_409_600 + i, i) for i in range(120)] + [(2, 8, "P", None, 1_772_409_600, 500)],
+        RAW_SCHEMAS["ad_clicks"])
+    folder, files = _chunks(spark, clicks, "ad_clicks", 1)
+    _release(folder, files)
+    src = spark.readStream.schema(RAW_SCHEMAS["ad_clicks"]).parquet(f"{folder}/live")
+    # Wall-clock timers keep the query alive, so process what is there and stop it.
+    query = (jobs.ad_limit_wall_clock_stream(src).writeStream.format("parquet")
+             .option("checkpointLocation", f"{folder}/out/_checkpoint").option("path", f"{folder}/out/table")
+             .trigger(processingTime="1 second").start())
+    import time
+
+    deadline = time.time() + 120
+    while time.time() < deadline and sum(p["numInputRows"] for p in query.recentProgress) < clicks.count():
+        time.sleep(1)
+    while time.time() < deadline and query.status["isDataAvailable"]:
+        time.sleep(1)
+    time.sleep(3)
+    query.stop()
+    got = spark.read.parquet(f"{folder}/out/table")
+    assert sorted(r["seq"] for r in got.where("kind = 'clean'").collect()) == list(range(99)) + [500]
+    assert [r["seq"] for r in got.where("kind = 'warning'").collect()] == [99]
