@@ -84,3 +84,10 @@ def test_allowed_lateness_keeps_at_least_late_drop(spark, base):
     kept = sensors.allowed_lateness(sr).alias("a").join(sensors.late_drop(sr).alias("d"),
                                                         ["sensor_id", "window_end"])
     assert kept.where("a.cnt < d.cnt").count() == 0
+
+
+def test_processing_time_page_views_counts_every_view_once(spark, base):
+    ub = read_table(spark, base, "user_behavior")
+    out = shop.processing_time_page_views(ub).collect()
+    assert len(out) == 1
+    assert out[0]["pv"] == ub.where("behavior = 'pv'").select("seq").distinct().count()

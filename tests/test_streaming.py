@@ -207,3 +207,30 @@ def test_processing_time_click_limit_single_batch(spark):
     got = spark.read.parquet(f"{folder}/out/table")
     assert sorted(r["seq"] for r in got.where("kind = 'clean'").collect()) == list(range(99)) + [500]
     assert [r["seq"] for r in got.where("kind = 'warning'").collect()] == [99]
+
+
+def test_unique_visitors_stream_never_exceeds_batch(spark):
+    base = f"{data_root()}/sf0.01"
+    got = jobs.run_unique_visitors(spark, stream_table(spark, base, "user_behavior"))
+    want = shop.unique_visitors(read_table(spark, base, "user_behavior"))
+    joined = got.alias("g").join(want.alias("w"), "window_end")
+    assert got.count() > 0 and joined.count() == got.count()
+    assert joined.where("g.uv <> w.uv").count() == 0
+
+
+def test_login_failures_and_count_window_streams_equal_batch(spark):
+    from eventide.plans import logins
+
+    logs = read_table(spark, f"{data_root()}/odd", "login_log")
+    end = spark.createDataFrame([(-1, None, "success", FAR, 10**9)], RAW_SCHEMAS["login_log"])
+    folder, files = _chunks(spark, logs.unionByName(end), "login_log", 1)
+    _release(folder, files)
+    got = jobs.run_login_failures(spark, spark.readStream.schema(RAW_SCHEMAS["login_log"]).parquet(f"{folder}/live"))
+    _same(got, logins.login_failures(logs))
+
+    readings = read_table(spark, f"{data_root()}/odd", "sensor_readings")
+    end = spark.createDataFrame([("~end", FAR, 0, 10**9)], RAW_SCHEMAS["sensor_readings"])
+    folder, files = _chunks(spark, readings.unionByName(end), "sensor_readings", 1)
+    _release(folder, files)
+    got = jobs.run_count_window(spark, spark.readStream.schema(RAW_SCHEMAS["sensor_readings"]).parquet(f"{folder}/live"))
+    _same(got, sensors.count_window(readings))
