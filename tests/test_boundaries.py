@@ -145,3 +145,20 @@ def test_results_do_not_depend_on_session_zone(spark):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sliding_distinct_users_matches_brute_force(spark):
+    """Non-mergeable aggregates over sliding windows use one copy of a row per window."""
+    from eventide.operators.windows import sliding_aggregate_expand
+
+    rows = [(u, T0 + t) for u, t in [(1, 0), (2, 1), (1, 2), (3, 4), (2, 7), (1, 9)]]
+    df = spark.createDataFrame(rows, "user_id long, epoch_s long").withColumn("ts", F.timestamp_seconds("epoch_s"))
+    got = {r["e"]: r["users"] for r in sliding_aggregate_expand(
+        df, "ts", "4 seconds", "2 seconds", [], {"users": F.count_distinct("user_id")})
+        .select(F.unix_seconds("window_end").alias("e"), "users").collect()}
+    want = {}
+    for end in range(T0, T0 + 14, 2):
+        users = {u for u, t in rows if end - 4 <= t < end}
+        if users:
+            want[end] = len(users)
+    assert got == want
