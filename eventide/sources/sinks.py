@@ -9,6 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system or object store it names."""
+    fs, hadoop_path = _status(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _status(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 fmt: str = "parquet") -> str:
     """Write ``df`` as a new table at ``path`` (it must not exist yet) and return the path."""

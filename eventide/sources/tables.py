@@ -40,9 +40,10 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    import os
+    from eventide.sources.sinks import is_folder
+
     folder = table_path(base_dir, name)
-    if os.path.isdir(folder.replace("file:", "")):
+    if is_folder(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 

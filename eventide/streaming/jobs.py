@@ -19,7 +19,7 @@ from eventide.functions.time import interval_text, ts_millis, ts_seconds, utc_da
 from eventide.operators.windows import sliding_aggregate, top_n, tumbling_aggregate
 from eventide.session import new_output_dir
 from eventide.sources.ingest import ORDER_STATUSES, web_log_rows
-from eventide.sources.sinks import read_upserts, upsert_batch
+from eventide.sources.sinks import path_exists, read_upserts, upsert_batch
 from eventide.streaming import machines as M
 from eventide.streaming.ordered import run_ordered
 
@@ -234,12 +234,10 @@ def _read(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
 
 
 def _empty_or_read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    import os
-    local = path.replace("file:", "")
-    if path.startswith("file:") or path.startswith("/"):
-        if not os.path.isdir(local) or not any(n.startswith("batch_id=") for n in os.listdir(local)):
-            return spark.createDataFrame([], schema)
+    """The per-batch table at ``path``; empty with ``schema`` when no batch has written yet."""
     columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*columns)
 
 

@@ -234,3 +234,16 @@ def test_login_failures_and_count_window_streams_equal_batch(spark):
     _release(folder, files)
     got = jobs.run_count_window(spark, spark.readStream.schema(RAW_SCHEMAS["sensor_readings"]).parquet(f"{folder}/live"))
     _same(got, sensors.count_window(readings))
+
+
+def test_empty_input_and_folder_tables(spark):
+    folder = f"{work_dir(spark)}/test-input/{uuid.uuid4().hex}"
+    os.makedirs(f"{folder}/empty")
+    empty = spark.readStream.schema(RAW_SCHEMAS["user_behavior"]).parquet(f"{folder}/empty")
+    out = jobs.run_hot_items(spark, empty)
+    assert out.count() == 0 and out.columns == ["window_end", "rank", "item_id", "cnt"]
+    # A table stored as a folder of files named like the table.
+    read_table(spark, f"{data_root()}/sf0.001", "word_lines").repartition(3).write.parquet(
+        f"{folder}/word_lines.parquet")
+    got = jobs.run_word_count(spark, stream_table(spark, folder, "word_lines"))
+    _same(got, text.word_count(read_table(spark, f"{data_root()}/sf0.001", "word_lines")))
