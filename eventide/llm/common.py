@@ -39,23 +39,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_global_rank(df: DataFrame, order: Sequence[str], rank: str, total: str) -> DataFrame:
+def with_global_rank(df: DataFrame, order: Sequence[str], rank: str, total: str,
+                     within: str | None = None, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Number all rows from 0 without a global sort; ``total`` holds the row count.
 
     Rows are dealt into a fixed number of hash buckets of the first ``order`` column, numbered
     inside their bucket in ``order``, and moved up by the size of the buckets before. The
     numbering depends on the rows only, not on files or partitions. Rows equal in every
-    ``order`` column may swap numbers.
+    ``order`` column may swap numbers. ``within`` names a column of few distinct values, each of
+    which is numbered on its own.
     """
-    bucket = F.pmod(F.xxhash64(order[0]), F.lit(RANK_BUCKETS)).cast("int")
-    sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
-                          F.sum("_n").over(every).alias(total))
-    inside = Window.partitionBy("_bucket").orderBy(*order)
+    keys = [within] if within else []
+    bucket = F.pmod(F.xxhash64(order[0]), F.lit(buckets)).cast("int")
+    sizes = df.groupBy(*keys, bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+                          F.sum("_n").over(group).alias(total))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     numbered = df.withColumn("_bucket", bucket).withColumn("_inside", F.row_number().over(inside).cast("long"))
-    # At most RANK_BUCKETS rows of three numbers.
-    return (numbered.join(F.broadcast(starts), "_bucket")
+    # At most one row of numbers for each bucket and value of ``within``.
+    return (numbered.join(F.broadcast(starts), [*keys, "_bucket"])
             .withColumn(rank, F.col("_start") + F.col("_inside") - 1)
             .drop("_bucket", "_inside", "_start"))
