@@ -47,8 +47,8 @@ def parse_log_time(col: Column, zone: str = "UTC") -> Column:
 
 
 def decimal_long(col: Column) -> Column:
-    """Text to bigint when it is a plain decimal integer, else NULL."""
-    return F.when(col.rlike(r"^-?[0-9]{1,18}$"), col.try_cast("bigint"))
+    """Text to bigint when it is a plain decimal integer that fits, else NULL."""
+    return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast("bigint"))
 
 
 def render_rank_report(window_end: Column, top: Column, key_name: str, count_name: str,

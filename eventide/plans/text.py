@@ -37,18 +37,19 @@ def publish_lines(lines: DataFrame, topic: str, checkpoint: str, bootstrap_serve
     return writer.trigger(availableNow=True).start()
 
 
-def lines_to_topic_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def lines_to_topic_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     """Publishes every text line to the topic and returns the messages as written.
 
     The topic is named by ``spark.eventide.topic`` (default ``lines``); Kafka is used
-    when ``spark.eventide.kafka.bootstrapServers`` is set, else a topic folder.
+    when ``spark.eventide.kafka.bootstrapServers`` is set, else a topic folder. Called again with
+    the same ``run`` name, the job publishes only lines of new files.
     """
-    from eventide.session import new_output_dir
+    from eventide.session import named_output_dir
     from eventide.sources.tables import stream_table
 
     topic = spark.conf.get("spark.eventide.topic", "lines")
     servers = spark.conf.get("spark.eventide.kafka.bootstrapServers", None)
-    out = new_output_dir(spark, f"topic_{topic}")
+    out = named_output_dir(spark, f"topic_{topic}", run)
     query = publish_lines(stream_table(spark, base_dir, "word_lines"), topic, f"{out}/_checkpoint", servers,
                           f"{out}/messages")
     query.awaitTermination()

@@ -51,3 +51,7 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job; runs never overwrite each other."""
     return f"{work_dir(spark)}/eventide/{name}/{uuid.uuid4().hex}"
 
+
+def named_output_dir(spark: SparkSession, name: str, run: str | None) -> str:
+    """The folder of the run called ``run``, the same on every call; a fresh one without a name."""
+    return f"{work_dir(spark)}/eventide/{name}/{run}" if run else new_output_dir(spark, name)

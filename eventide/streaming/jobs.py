@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import words
 from eventide.functions.time import interval_text, ts_millis, ts_seconds, utc_day
 from eventide.operators.windows import sliding_aggregate, top_n, tumbling_aggregate
-from eventide.session import new_output_dir
+from eventide.session import named_output_dir, new_output_dir
 from eventide.sources.ingest import ORDER_STATUSES, web_log_rows
 from eventide.sources.sinks import path_exists, read_upserts, upsert_batch
 from eventide.streaming import machines as M
@@ -79,16 +79,13 @@ def word_counts_stream(word_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cnt"))
 
 
-def sensor_max_stream(sensor_readings: DataFrame, copy_window: str = "1 day") -> DataFrame:
+def sensor_max_stream(sensor_readings: DataFrame) -> DataFrame:
     """Largest level and reading count per sensor so far (update mode).
 
-    Copies are removed by ``seq``; the de-duplication state is bounded by a watermark
-    on the arrival number itself (copies arrive within ``copy_window`` positions,
-    one position counted as one second), so no reading is dropped for being late
-    in event time.
+    Every reading counts however late it comes, so the numbers of all readings are kept as state to
+    recognise copies: about 30 bytes for each reading, on disk in the state store.
     """
-    rows = sensor_readings.where(F.col("level").isNotNull()).withColumn("_arrival", ts_seconds("seq"))
-    rows = rows.withWatermark("_arrival", copy_window).dropDuplicates(["seq", "_arrival"])
+    rows = sensor_readings.where(F.col("level").isNotNull()).dropDuplicates(["seq"])
     return rows.groupBy("sensor_id").agg(F.max("level").alias("max_level"), F.count(F.lit(1)).alias("readings"))
 
 
@@ -369,82 +366,49 @@ def run_ad_click_counts(spark: SparkSession, ad_clicks: DataFrame, out: str | No
 
 
 # --- jobs over a folder of raw logs, read as streams -------------------------------------------
+# Called again with the same ``run`` name, a job goes on where it stopped and reads only new files.
 
 def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     from eventide.sources.tables import stream_table
     return stream_table(spark, base_dir, table)
 
 
-def page_views_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_page_views(spark, _stream(spark, base_dir, "user_behavior"))
+def page_views_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_page_views(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "page_views_stream", run))
 
 
-def unique_visitors_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_unique_visitors(spark, _stream(spark, base_dir, "user_behavior"))
+def unique_visitors_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_unique_visitors(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "unique_visitors_stream", run))
 
 
-def channel_counts_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_channel_counts(spark, _stream(spark, base_dir, "market_events"))
+def channel_counts_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_channel_counts(spark, _stream(spark, base_dir, "market_events"), named_output_dir(spark, "channel_counts_stream", run))
 
 
-def hot_items_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_hot_items(spark, _stream(spark, base_dir, "user_behavior"))
+def hot_items_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_hot_items(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "hot_items_stream", run))
 
 
-def hot_pages_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_hot_pages(spark, _stream(spark, base_dir, "web_log_lines"))
+def hot_pages_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_hot_pages(spark, _stream(spark, base_dir, "web_log_lines"), named_output_dir(spark, "hot_pages_stream", run))
 
 
-def word_count_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_word_count(spark, _stream(spark, base_dir, "word_lines"))
+def word_count_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_word_count(spark, _stream(spark, base_dir, "word_lines"), named_output_dir(spark, "word_count_stream", run))
 
 
-def sensor_running_max_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_sensor_max(spark, _stream(spark, base_dir, "sensor_readings"))
+def sensor_running_max_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_sensor_max(spark, _stream(spark, base_dir, "sensor_readings"), named_output_dir(spark, "sensor_running_max_stream", run))
 
 
-def login_failures_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_login_failures(spark, _stream(spark, base_dir, "login_log"))
-
-
-def level_jump_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_level_jump(spark, _stream(spark, base_dir, "sensor_readings"))
-
-
-def hot_categories_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_hot_categories(spark, _stream(spark, base_dir, "user_behavior"))
-
-
-def level_rising_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_level_rising(spark, _stream(spark, base_dir, "sensor_readings"))
-
-
-def sensor_count_window_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_count_window(spark, _stream(spark, base_dir, "sensor_readings"))
-
-
-def order_timeout_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_order_timeout(spark, _stream(spark, base_dir, "order_log"))
-
-
-def order_reconcile_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_order_reconcile(spark, _stream(spark, base_dir, "order_log"))
-
-
-def ad_blacklist_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_ad_blacklist(spark, _stream(spark, base_dir, "ad_clicks"))
-
-
-def ad_click_counts_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_ad_click_counts(spark, _stream(spark, base_dir, "ad_clicks"))
+def hot_categories_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_hot_categories(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "hot_categories_stream", run))
 
 
 def processing_time_page_views_stream(user_behavior: DataFrame, size: str = "1 hour") -> DataFrame:
     """Page views per hour of arrival (processing) time, counted as rows are read."""
-    pv = user_behavior.where(F.col("behavior") == "pv").withColumn("_arrival", ts_seconds("seq"))
-    # Copies are removed under a watermark on the arrival number (see sensor_max_stream).
-    pv = pv.withWatermark("_arrival", "1 day").dropDuplicates(["seq", "_arrival"])
-    pv = pv.withColumn("ts", F.current_timestamp())
+    # All numbers seen are kept to recognise copies, as in sensor_max_stream.
+    pv = user_behavior.where(F.col("behavior") == "pv").dropDuplicates(["seq"]).withColumn("ts", F.current_timestamp())
     return pv.groupBy(F.window("ts", interval_text(size)).alias("w")).agg(F.count(F.lit(1)).alias("pv")).select(
         F.col("w.end").alias("window_end"), "pv")
 
@@ -458,8 +422,8 @@ def run_processing_time_page_views(spark: SparkSession, user_behavior: DataFrame
     return read_upserts(spark, f"{out}/upserts", ["window_end"], ["window_end", "pv"])
 
 
-def processing_time_page_views_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_processing_time_page_views(spark, _stream(spark, base_dir, "user_behavior"))
+def processing_time_page_views_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_processing_time_page_views(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "processing_time_page_views_stream", run))
 
 
 SENSOR_RUNNING_MAX_STREAM_SQL = """

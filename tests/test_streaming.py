@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, orders, sensors, shop, text
+from eventide.plans.text import lines_to_topic_job
 from eventide.session import work_dir
 from eventide.sources.tables import RAW_SCHEMAS, read_table, stream_table
 from eventide.streaming import jobs
@@ -247,3 +248,25 @@ def test_empty_input_and_folder_tables(spark):
         f"{folder}/word_lines.parquet")
     got = jobs.run_word_count(spark, stream_table(spark, folder, "word_lines"))
     _same(got, text.word_count(read_table(spark, f"{data_root()}/sf0.001", "word_lines")))
+
+
+def _write(spark, folder, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_readings_far_behind_still_count(spark, tmp_path):
+    """Two runs of one named stream: a reading 200,000 numbers late raises the maximum, a copy changes nothing."""
+    schema, folder = RAW_SCHEMAS["sensor_readings"], f"{tmp_path}/sensor_readings.parquet"
+    _write(spark, folder, [("a", 1000, 10, 200000)], schema)
+    jobs.sensor_running_max_stream_job(spark, str(tmp_path), run=tmp_path.name)
+    _write(spark, folder, [("a", 5, 99, 5), ("a", 1000, 10, 200000)], schema)
+    found = jobs.sensor_running_max_stream_job(spark, str(tmp_path), run=tmp_path.name).collect()
+    assert [(r.sensor_id, r.max_level, r.readings) for r in found] == [("a", 99, 2)]
+
+
+def test_named_topic_run_publishes_each_line_once(spark, tmp_path):
+    folder = f"{tmp_path}/word_lines.parquet"
+    for part in (["one", "two"], ["three"]):
+        _write(spark, folder, [(hash(w), w) for w in part], RAW_SCHEMAS["word_lines"])
+        found = lines_to_topic_job(spark, str(tmp_path), run=tmp_path.name)
+    assert sorted(r.value for r in found.collect()) == ["one", "three", "two"]
