@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 def unique_deliveries(df: DataFrame, key: Sequence[str] | str = "seq") -> DataFrame:
     """One row per delivery id. A repeated delivery is an exact copy, so any copy may stay.
 
-    The hash exchange is on the delivery id, which is spread evenly whatever the skew
-    of the business keys; a stream needs a watermark upstream to bound the state.
+    In a batch whole rows are compared, which Spark does by hashing alone; their values include
+    the delivery id, so they are spread evenly whatever the skew of the business keys. A stream
+    compares ids, and needs a watermark upstream to bound the state.
     """
+    if not df.isStreaming:
+        return df.distinct()
     cols = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(cols)
 

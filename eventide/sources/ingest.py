@@ -31,7 +31,7 @@ class Split(tuple):
     parsing run once.
     """
 
-    def __new__(cls, valid: DataFrame, quarantine: DataFrame, shared: DataFrame):
+    def __new__(cls, valid: DataFrame, quarantine: DataFrame, shared: DataFrame | None):
         split = super().__new__(cls, (valid, quarantine))
         split.shared = shared
         return split
@@ -44,7 +44,7 @@ def _split_valid(df: DataFrame, reason: Column) -> Split:
 
 
 def _no_rejects(rows: DataFrame) -> Split:
-    return Split(rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string")), rows)
+    return Split(rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string")), None)
 
 
 def user_behavior_rows(raw: DataFrame) -> Split:
@@ -125,14 +125,16 @@ def ingest(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFra
            date_col: str | None = "ts", shared: DataFrame | None = None) -> tuple[str, str]:
     """Write valid rows (partitioned by UTC date of ``date_col``) and the quarantine.
 
-    Returns the two folder paths.
+    Rows are gathered by date before the write, and a large date is split again, so the number of
+    files follows the data and not tasks times dates. ``shared`` is what both outputs are made
+    from; it is cached for the two writes. Returns the two folder paths.
     """
     out = new_output_dir(spark, name)
     partition = None
     if date_col:
-        valid = valid.withColumn("date", utc_day(date_col))
+        valid = valid.withColumn("date", utc_day(date_col)).hint("rebalance", "date")
         partition = ["date"]
-    with kept(shared if shared is not None else valid):
+    with kept(*[shared] if shared is not None else []):
         write_table(valid, f"{out}/clean", partition)
         write_table(quarantine, f"{out}/quarantine")
     return f"{out}/clean", f"{out}/quarantine"
@@ -238,7 +240,7 @@ WEB_LOG_PARSED_SQL = """
 WITH f AS (SELECT line_id, string_split(regexp_replace(value, ' +$', ''), ' ') AS p FROM web_log_lines),
 t AS (SELECT line_id, p, try_strptime(p[4], '%d/%m/%Y:%H:%M:%S') AS t FROM f WHERE len(p) >= 7)
 SELECT line_id, p[1] AS ip,
-       CASE WHEN regexp_full_match(p[2], '-?[0-9]{1,18}') THEN TRY_CAST(p[2] AS BIGINT) END AS user_id,
+       CASE WHEN regexp_full_match(p[2], '-?[0-9]+') THEN TRY_CAST(p[2] AS BIGINT) END AS user_id,
        CAST(t AS TIMESTAMP) AS ts, p[6] AS method, p[7] AS url
 FROM t WHERE t IS NOT NULL AND strftime(t, '%d/%m/%Y:%H:%M:%S') = p[4]
 """
