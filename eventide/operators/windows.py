@@ -110,10 +110,9 @@ def _sweep(panes: DataFrame, keys: Sequence[str], values: list[str], overlap: in
 def sliding_top_counts(df: DataFrame, ts: str, size, slide, key: str, n: int) -> DataFrame:
     """Top ``n`` keys by row count per sliding window (count descending, key ascending).
 
-    Exact, and cheaper than ranking every (window, key) pair: keys seen at least twice
-    in a window always rank above keys seen once, so windows are first ranked over
-    segments with count >= 2, and count-1 segments are expanded only for windows that
-    still have a free rank (an anti-join against the windows already full).
+    Exact, and cheaper than ranking every (window, key) pair: segments with the same bounds
+    compete in the same windows, so of each such group only the best ``n`` can ever be ranked.
+    Only those are expanded to their windows, and the windows are ranked once.
     Output: ``window_end``, ``rank``, the key, ``cnt``.
     """
     size_us, slide_us = to_micros(size), to_micros(slide)
@@ -124,11 +123,8 @@ def sliding_top_counts(df: DataFrame, ts: str, size, slide, key: str, n: int) ->
         F.count(F.lit(1)).alias("cnt"))
     segments = _segments(panes, [key], ["cnt"], overlap)
     by_count = [F.col("cnt").desc(), F.col(key).asc()]
-    heavy = top_n(_expand(segments.where(F.col("cnt") >= 2), [key], ["cnt"]), ["_end"], by_count, n)
-    full = heavy.where(F.col("rank") == n).select("_end")
-    light = _expand(segments.where(F.col("cnt") == 1), [key], ["cnt"]).join(full, "_end", "left_anti")
-    light_top = top_n(light, ["_end"], [F.col(key).asc()], n)
-    ranked = top_n(heavy.drop("rank").unionByName(light_top.drop("rank")), ["_end"], by_count, n)
+    best = top_n(segments, ["_pos", "_next"], by_count, n).drop("rank")
+    ranked = top_n(_expand(best, [key], ["cnt"]), ["_end"], by_count, n)
     return ranked.select(F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
                          F.col("rank").cast("int").alias("rank"), key, "cnt")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from eventide.operators.windows import sliding_top_counts
 from eventide.plans import ads, logins, orders, sensors, shop, web
 from eventide.sources.ingest import web_log_rows
 
@@ -162,3 +163,29 @@ def test_sliding_distinct_users_matches_brute_force(spark):
         if users:
             want[end] = len(users)
     assert got == want
+
+
+def test_user_ids_of_nineteen_digits_survive(spark):
+    """Invented log lines: the largest bigint fits, one more does not."""
+    lines = [f"1.2.3.4 {user} - 02/03/2026:10:00:00 +0000 GET /" for user in (2**63 - 1, 2**63, "-", -5)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    line_user = {r.line_id: r.user_id for r in web_log_rows(rows)[0].collect()}
+    assert line_user == {0: 2**63 - 1, 1: None, 2: None, 3: -5}
+
+
+def test_hot_pages_rank_ties_like_a_plain_count(spark):
+    """Invented views of few pages within few panes, so most windows have ties."""
+    import random
+    from collections import Counter
+
+    rnd = random.Random(3)
+    views = [(rnd.randint(0, 60), f"/p{rnd.randint(0, 5)}") for _ in range(70)]
+    df = spark.createDataFrame(views, "s long, url string").selectExpr("timestamp_seconds(s) AS ts", "url")
+    found = {(int(r.window_end.timestamp()), r["rank"]): (r.url, r.cnt)
+             for r in sliding_top_counts(df, "ts", "20 seconds", "5 seconds", "url", 3).collect()}
+    expected = {}
+    for end in range(5, 85, 5):
+        counts = Counter(url for s, url in views if end - 20 <= s < end)
+        for rank, (url, n) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:3], 1):
+            expected[end, rank] = (url, n)
+    assert found == expected
