@@ -18,7 +18,7 @@ def login_failures(login_log: DataFrame, within_s: int = 2, fails: int = 2) -> D
     """
     fields = ["seq", "epoch_s", "ip"]
     hits = adjacent_matches(login_log, ["user_id"], "epoch_s", "seq", F.col("status") == "fail",
-                            fails, within_s, fields, unique=["seq"])
+                            fails, within_s, fields, bucket_width=3600, unique=["seq"])
     return hits.select("user_id", F.col("first_seq"), F.col("last_seq"),
                        ts_seconds("first_epoch_s").alias("first_ts"), ts_seconds("last_epoch_s").alias("last_ts"),
                        "first_ip", "last_ip")
@@ -27,7 +27,7 @@ def login_failures(login_log: DataFrame, within_s: int = 2, fails: int = 2) -> D
 def login_fail_streaks(login_log: DataFrame, n: int = 3, within_s: int = 2) -> DataFrame:
     """Runs of ``n`` consecutive failed logins of one user spanning less than ``within_s``."""
     hits = adjacent_matches(login_log, ["user_id"], "epoch_s", "seq", F.col("status") == "fail",
-                            n, within_s, ["seq", "epoch_s"], unique=["seq"])
+                            n, within_s, ["seq", "epoch_s"], bucket_width=3600, unique=["seq"])
     return hits.select("user_id", "first_seq", "last_seq", ts_seconds("first_epoch_s").alias("first_ts"),
                        ts_seconds("last_epoch_s").alias("last_ts"), F.lit(n).cast("int").alias("fails"))
 

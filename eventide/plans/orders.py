@@ -17,6 +17,10 @@ from eventide.sources.tables import read_table
 OUTCOME_COLUMNS = ["create_seq", "order_id", "create_ts", "pay_ts", "tx_id", "outcome"]
 
 
+#: Orders have few events each, so their timelines are cut by day only.
+DAY_S = 86_400
+
+
 def _no_empty(col: Column) -> Column:
     return F.when(col == "", F.lit(None)).otherwise(col)
 
@@ -27,7 +31,7 @@ def order_timeout(order_log: DataFrame, within_s: int = 900) -> DataFrame:
     """
     events = order_log.where(F.col("status").isin(*ORDER_STATUSES))
     m = followed_by(events, ["order_id"], "epoch_s", "seq", F.col("status") == "create",
-                    F.col("status") == "pay", ["seq", "epoch_s"], ["epoch_s", "tx_id"], unique=["seq"])
+                    F.col("status") == "pay", ["seq", "epoch_s"], ["epoch_s", "tx_id"], bucket_width=DAY_S, unique=["seq"])
     paid = F.col("b_epoch_s").isNotNull() & (F.col("b_epoch_s") - F.col("epoch_s") < within_s)
     return m.select(F.col("seq").alias("create_seq"), "order_id", ts_seconds("epoch_s").alias("create_ts"),
                     F.when(paid, ts_seconds("b_epoch_s")).alias("pay_ts"),
@@ -55,7 +59,7 @@ def _wait_outcomes(order_log: DataFrame, create_wait_s: int, pay_wait_s: int) ->
                            F.lit(0).alias("_real"))
     both = real.unionByName(probes).withColumn("_pay", (F.col("status") == "pay").cast("int")).withColumn(
         "_create", (F.col("status") == "create").cast("int"))
-    scanned = ordered_scan(both, ["order_id"], ["epoch_s", "seq"], time_bucket("epoch_s", 60), unique=["seq"],
+    scanned = ordered_scan(both, ["order_id"], ["epoch_s", "seq"], time_bucket("epoch_s", DAY_S), unique=["seq"],
                            running_sum={"_pos": "_real", "_npay": "_pay", "_ncreate": "_create"}).persist()
     rows = scanned.where(F.col("_real") == 1)
     reach_before = scanned.where(F.col("_real") == 0).select(
