@@ -93,16 +93,19 @@ def allowed_lateness_stream(sensor_readings: DataFrame, size: str = "2 seconds",
                             lateness: str = "3 seconds") -> DataFrame:
     """Tumbling counts per sensor kept open ``lateness`` past the watermark (update mode).
 
-    The state lives until the watermark passes ``window end + lateness``; a late reading
-    within that time updates the window and its new count is emitted again, so the
-    sink upserts by sensor and window.
+    The watermark follows the window ends, so a reading is only dropped once its whole window is
+    past. Until then a late reading updates its window and the new count is emitted again, so
+    the sink upserts by sensor and window.
     """
     from eventide.functions.time import to_micros
 
-    rows = sensor_readings.withColumn("ts", ts_seconds("epoch_s"))
-    total = f"{to_micros(delay) + to_micros(lateness)} microseconds"
-    rows = rows.withWatermark("ts", total).dropDuplicates(["seq", "ts"])
-    return tumbling_aggregate(rows, "ts", size, ["sensor_id"], [F.count(F.lit(1)).alias("cnt")])
+    seconds = to_micros(size) // 1_000_000
+    end = (F.floor(F.col("epoch_s") / seconds) + 1) * seconds
+    # A window may end ``size`` after its newest reading.
+    total = f"{to_micros(size) + to_micros(delay) + to_micros(lateness)} microseconds"
+    rows = sensor_readings.withColumn("window_end", F.timestamp_seconds(end))
+    rows = rows.withWatermark("window_end", total).dropDuplicates(["seq", "window_end"])
+    return rows.groupBy("sensor_id", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def login_failures_stream(login_log: DataFrame, delay: str = "10 seconds", fails: int = 2,
@@ -393,6 +396,11 @@ def hot_pages_stream_job(spark: SparkSession, base_dir: str, run: str | None = N
     return run_hot_pages(spark, _stream(spark, base_dir, "web_log_lines"), named_output_dir(spark, "hot_pages_stream", run))
 
 
+def sensor_allowed_lateness_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_allowed_lateness(spark, _stream(spark, base_dir, "sensor_readings"),
+                                named_output_dir(spark, "sensor_allowed_lateness_stream", run))
+
+
 def word_count_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     return run_word_count(spark, _stream(spark, base_dir, "word_lines"), named_output_dir(spark, "word_count_stream", run))
 

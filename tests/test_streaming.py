@@ -270,3 +270,12 @@ def test_named_topic_run_publishes_each_line_once(spark, tmp_path):
         _write(spark, folder, [(hash(w), w) for w in part], RAW_SCHEMAS["word_lines"])
         found = lines_to_topic_job(spark, str(tmp_path), run=tmp_path.name)
     assert sorted(r.value for r in found.collect()) == ["one", "three", "two"]
+
+
+def test_late_reading_corrects_its_window(spark, tmp_path):
+    """The second batch brings a reading 4 s late for an open window, a copy, and one whose window is long past."""
+    schema, folder = RAW_SCHEMAS["sensor_readings"], f"{tmp_path}/sensor_readings.parquet"
+    for part in ([("a", 100, 1, 1), ("a", 104, 1, 2)], [("a", 100, 5, 3), ("a", 104, 1, 2), ("a", 120, 1, 4)], [("a", 100, 1, 5)]):
+        _write(spark, folder, part, schema)
+        found = jobs.sensor_allowed_lateness_stream_job(spark, str(tmp_path), run=tmp_path.name)
+    assert sorted((int(r.window_end.timestamp()), r.cnt) for r in found.collect()) == [(102, 2), (106, 1), (122, 1)]
