@@ -235,7 +235,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
                   & (F.col("x.group") != F.col("y.group")) & may_link(percent))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    groups = connected_components(links.unionByName(linked_pairs(rest, sketches, docs, n, percent)))
+    more = linked_pairs(rest, sketches, docs, n, percent)
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     return (entries.join(equal, "digest", "left").join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", equal["node"], "doc_id").alias("component_id")))
