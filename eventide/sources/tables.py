@@ -46,21 +46,3 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     if is_folder(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
-
-
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded scan of text files, one row per line in column ``value``."""
-    return spark.read.text(path)
-
-
-def stream_text(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files as they appear in a watched folder, in column ``value``."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(directory)
-
-
-def from_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A typed table from literal records (for examples and tests)."""
-    return spark.createDataFrame(rows, schema)

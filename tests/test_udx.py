@@ -64,3 +64,13 @@ def test_union_and_connect(spark):
                        [F.col("sensor_id"), F.col("level").cast("string").alias("v")],
                        [F.col("sensor_id"), F.concat(F.col("vc").cast("string"), F.lit("cm")).alias("v")])
     assert sorted(r["v"] for r in both.collect()) == ["225cm", "24cm", "33", "98"]
+
+
+def test_hourly_trend_is_the_median_of_all_slopes(spark):
+    """Invented levels: steady rise with one wrong reading; equal times form no pair; a lone reading gives no row."""
+    from eventide.plans.sensors import sensor_hourly_trend
+
+    rows = [("a", 0, 0, 1), ("a", 3600 // 4, 10, 2), ("a", 3600 // 2, 20, 3), ("a", 3600 // 2, 400, 4), ("a", 2700, 30, 5),
+            ("a", 2700, 30, 5), ("a", 60, None, 6), ("b", 10, 1, 7), ("b", 10, 2, 8), ("a", 3600, 9, 9)]
+    found = sensor_hourly_trend(spark.createDataFrame(rows, "sensor_id string, epoch_s long, level int, seq long")).collect()
+    assert [(r.sensor_id, int(r.window_end.timestamp()), r.readings, r.slope) for r in found] == [("a", 3600, 5, 40.0)]
