@@ -377,40 +377,40 @@ def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 
 def page_views_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_page_views(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "page_views_stream", run))
+    return run_page_views(spark, _stream(spark, base_dir, "user_behavior"), out=named_output_dir(spark, "page_views_stream", run))
 
 
 def unique_visitors_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_unique_visitors(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "unique_visitors_stream", run))
+    return run_unique_visitors(spark, _stream(spark, base_dir, "user_behavior"), out=named_output_dir(spark, "unique_visitors_stream", run))
 
 
 def channel_counts_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_channel_counts(spark, _stream(spark, base_dir, "market_events"), named_output_dir(spark, "channel_counts_stream", run))
+    return run_channel_counts(spark, _stream(spark, base_dir, "market_events"), out=named_output_dir(spark, "channel_counts_stream", run))
 
 
 def hot_items_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_hot_items(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "hot_items_stream", run))
+    return run_hot_items(spark, _stream(spark, base_dir, "user_behavior"), out=named_output_dir(spark, "hot_items_stream", run))
 
 
 def hot_pages_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_hot_pages(spark, _stream(spark, base_dir, "web_log_lines"), named_output_dir(spark, "hot_pages_stream", run))
+    return run_hot_pages(spark, _stream(spark, base_dir, "web_log_lines"), out=named_output_dir(spark, "hot_pages_stream", run))
 
 
 def sensor_allowed_lateness_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     return run_allowed_lateness(spark, _stream(spark, base_dir, "sensor_readings"),
-                                named_output_dir(spark, "sensor_allowed_lateness_stream", run))
+                                out=named_output_dir(spark, "sensor_allowed_lateness_stream", run))
 
 
 def word_count_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_word_count(spark, _stream(spark, base_dir, "word_lines"), named_output_dir(spark, "word_count_stream", run))
+    return run_word_count(spark, _stream(spark, base_dir, "word_lines"), out=named_output_dir(spark, "word_count_stream", run))
 
 
 def sensor_running_max_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_sensor_max(spark, _stream(spark, base_dir, "sensor_readings"), named_output_dir(spark, "sensor_running_max_stream", run))
+    return run_sensor_max(spark, _stream(spark, base_dir, "sensor_readings"), out=named_output_dir(spark, "sensor_running_max_stream", run))
 
 
 def hot_categories_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_hot_categories(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "hot_categories_stream", run))
+    return run_hot_categories(spark, _stream(spark, base_dir, "user_behavior"), out=named_output_dir(spark, "hot_categories_stream", run))
 
 
 def processing_time_page_views_stream(user_behavior: DataFrame, size: str = "1 hour") -> DataFrame:
@@ -431,7 +431,7 @@ def run_processing_time_page_views(spark: SparkSession, user_behavior: DataFrame
 
 
 def processing_time_page_views_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
-    return run_processing_time_page_views(spark, _stream(spark, base_dir, "user_behavior"), named_output_dir(spark, "processing_time_page_views_stream", run))
+    return run_processing_time_page_views(spark, _stream(spark, base_dir, "user_behavior"), out=named_output_dir(spark, "processing_time_page_views_stream", run))
 
 
 SENSOR_RUNNING_MAX_STREAM_SQL = """
