@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ DIGIT_WORDS = {word: sign for words in (
 
 FOREIGN = re.compile(f"[{INVISIBLE}{CYRILLIC}{GREEK}！-～]|(?![0-9])\\d")
 WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
-SPELLED_RUN = re.compile(rf"\b(?:(?:{WORD}|[0-9]+)\b[ ,-]*){{7,}}", re.IGNORECASE)
+#: Digits, spelled or not, with nothing between them that an identifier could not hold.
+DIGIT_RUN = re.compile(rf"\b(?:{WORD}|[0-9]+)\b(?:(?:[\s,.+()\[\]{{}}<>-]|\bdot\b)*+(?:{WORD}|[0-9]+)\b)+", re.IGNORECASE)
 SPELLED = re.compile(rf"\b({WORD})\b(?:[ ,-]+(?=(?:{WORD}|[0-9]+)\b))?", re.IGNORECASE)
 AT_SIGN = re.compile(r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+(?=[a-z0-9-]+\s*[(\[{<]?\s*\bdot\b)", re.IGNORECASE)
 DOT_SIGN = re.compile(r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
@@ -90,9 +92,9 @@ class Traced:
         self.text, self.starts = text, np.arange(len(text))
         self.ends = self.starts + 1
 
-    def rewrite(self, pattern: re.Pattern, replace: Callable[[re.Match], str]) -> None:
+    def rewrite(self, matches: Iterable[re.Match], replace: Callable[[re.Match], str]) -> None:
         text, starts, ends, last = [], [], [], 0
-        for m in pattern.finditer(self.text):
+        for m in matches:
             if m.end() == m.start():
                 continue
             new = replace(m)
@@ -116,26 +118,48 @@ def plain_letter(match: re.Match) -> str:
     return LOOKALIKES.get(c) or str(unicodedata.decimal(c))
 
 
+def spelled_digits(text: str) -> list[re.Match]:
+    """Spelled digits that stand with others; the shortest identifier, an IP address, has four."""
+    found = []
+    for run in DIGIT_RUN.finditer(text):
+        words = list(SPELLED.finditer(text, *run.span()))
+        if len(words) + sum(map(str.isdigit, run[0])) >= 4:
+            found += words
+    return found
+
+
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
-    """Identifiers that only show once disguises are undone, as ranges of ``text``."""
+    """Identifiers that only show once disguises are undone, as ranges of ``text``.
+
+    A spelled digit may belong to the number beside it or not ("port one 192 dot 168 dot 0 dot 1"), so
+    the text is read both with spelled digits rewritten and without; the longer span counts. So a phone
+    number takes in a spelled digit right behind it, even if that is a word of the sentence.
+    """
     traced = Traced(text)
     if not text.isascii():
-        traced.rewrite(FOREIGN, plain_letter)
-    if SPELLED_RUN.search(traced.text):
-        traced.rewrite(SPELLED, lambda m: str(DIGIT_WORDS[m[1].lower()]))
-    if DISGUISE.search(traced.text):
-        traced.rewrite(AT_SIGN, lambda m: "@")
-        traced.rewrite(DOT_SIGN, lambda m: ".")
-    if traced.text == text:
-        return []
-    return [(kind, int(traced.starts[start]), int(traced.ends[end - 1])) for kind, start, end in plain_spans(traced.text)]
+        traced.rewrite(FOREIGN.finditer(text), plain_letter)
+    readings = [traced]
+    if spelled := spelled_digits(traced.text):
+        readings.append(copy(traced))
+        readings[1].rewrite(spelled, lambda m: str(DIGIT_WORDS[m[1].lower()]))
+    found = set()
+    for traced in readings:
+        if DISGUISE.search(traced.text):
+            traced.rewrite(AT_SIGN.finditer(traced.text), lambda m: "@")
+            traced.rewrite(DOT_SIGN.finditer(traced.text), lambda m: ".")
+        if traced.text != text:
+            found |= {(kind, int(traced.starts[start]), int(traced.ends[end - 1])) for kind, start, end in plain_spans(traced.text)}
+    return [span for span in found if not any(span != other and inside(span, other) for other in found)]
+
+
+def inside(span: tuple[str, int, int], other: tuple[str, int, int]) -> bool:
+    return span[0] == other[0] and other[1] <= span[1] and span[2] <= other[2]
 
 
 def find_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Plain spans, and those that undoing disguises adds to them."""
     plain = plain_spans(text)
-    return plain, [(kind, start, end) for kind, start, end in disguised_spans(text)
-                   if not any(k == kind and s <= start and end <= e for k, s, e in plain)]
+    return plain, [span for span in disguised_spans(text) if not any(inside(span, p) for p in plain)]
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

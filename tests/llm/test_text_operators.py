@@ -171,6 +171,11 @@ PERSONAL = [
     ("card 4565 4101 2566 7261.", [("card", "4565 4101 2566 7261")]),
     ("We met at noon. The dot is red, look at example.com, 300.1.1.1", []),
     (None, []), ("", []),
+    ("host one nine two dot one six eight dot zero dot one", [("ip", "one nine two dot one six eight dot zero dot one")]),
+    ("call +49 one seven six 555 1234 now", [("phone", "+49 one seven six 555 1234")]),
+    ("port one 192 dot 168 dot 0 dot 1", [("ip", "192 dot 168 dot 0 dot 1")]),
+    ("from 192.168.zero.one on", [("ip", "192.168.zero.one")]),
+    ("one or two, three (four) plus five", []),
 ]
 
 
