@@ -15,27 +15,39 @@ from eventide.llm.chunk_table import tokenizer_bytes
 from eventide.llm.common import read_documents, saved
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``; a null id matches a null id."""
-    wanted = ids.select(F.col("doc_id").alias("_wanted"))
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("_wanted")), "left_semi")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number ``_row`` of their own, written so that it stays the same on every read."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+
+
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose ``_row`` is in ``kept``, without the number."""
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, scores below 0.5."""
     labels = read_documents(spark, sf_dir, "labels").where(~quality_classifier.held_out())
-    model = quality_classifier.fit_quality(docs, labels)
-    return only(docs, quality_classifier.quality_scores(docs, model).where("score >= 0.5"))
+    rows = numbered(docs)
+    model = quality_classifier.fit_quality(rows, labels)
+    scores = quality_classifier.quality_scores(rows.select(F.col("_row").alias("doc_id"), "text"), model)
+    return only(rows, scores.where("score >= 0.5").select(F.col("doc_id").alias("_row")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return only(docs, exact_dedup.exact_copies(docs).where("kept"))
+    """Keep one document of each text, the one with the largest id."""
+    rows = numbered(docs)
+    copies = exact_dedup.exact_copies(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    return only(rows, copies.where("kept").select("doc_id._row"))
 
 
 def keep_unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and all texts without words."""
-    return only(docs, jaccard_join.similar_documents(docs).where("component_id <=> doc_id"))
+    """Keep the smallest id of each group of near duplicates, a null id only if the group has no other, and all texts without words."""
+    rows = numbered(docs)
+    groups = jaccard_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    best = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("best"))
+    return only(rows, best.select("best._row"))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

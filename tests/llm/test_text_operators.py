@@ -297,3 +297,23 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     assert docs.join(good, "doc_id", "left_semi").join(kept, "doc_id", "left_anti").count() <= 2
     once = corpus_pipeline.keep_distinct(spark, docs, folder)
     assert once.columns == docs.columns and once.count() == docs.selectExpr("coalesce(text, '')").distinct().count()
+
+
+def test_pipeline_stages_decide_by_row(spark):
+    """Invented rows that repeat with the same id or have none; a decision on one must not bring back another."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/odd"
+    words = [f"w{i}" for i in range(100)]
+    near, other = " ".join([*words[:-1], "changed"]), " ".join(f"v{i}" for i in range(100))
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, near), (None, near), (None, other), (None, other), (None, ""), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def found(stage, docs):
+        return Counter((r.doc_id, r.text) for r in stage(spark, docs, folder).collect())
+
+    assert found(corpus_pipeline.keep_distinct, docs) == Counter([rows[0], rows[2], rows[4], rows[7]])
+    assert found(corpus_pipeline.keep_unlike, docs) == Counter([rows[0], rows[4], rows[6], rows[7]])
+
+    labelled = (spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"))
+    without_id = labelled.selectExpr("if(doc_id % 2 = 0, null, doc_id) AS doc_id", "text", "quality")
+    kept = corpus_pipeline.keep_good(spark, without_id, folder).where("doc_id IS NULL")
+    assert kept.where("quality = 1").count() > 0 and kept.where("quality = 0").count() <= 2
