@@ -1,22 +1,29 @@
-"""License notices in documents by diagonal voting of word pairs.
+"""License notices in documents: exact phrases, short notices, and passages of whole license texts.
 
-Every pair of neighbouring words of a document is looked up among the word pairs of known notices.
-A notice quoted in a document lines up: its hits share one diagonal, the distance between the place
-in the document and the place in the notice. Votes are summed by diagonal, diagonals next to each
-other are merged to allow for words put in or left out, and the span is then compared word by word.
+Neighbouring words of a document are looked up among those of the known notices. A hit puts the
+document and the notice on one diagonal, the distance between the place in one and the place in the
+other. From there both are compared pair by pair, in order; words put in, left out or changed move
+the comparison to a diagonal close by.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
+from pathlib import Path
 
-from eventide.llm.common import full_text, read_documents
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from eventide.llm.chunk_table import slices
+from eventide.llm.common import read_documents
 
 #: Phrases that count wherever their words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Openings of well-known notices. Most of the words must be there, in order.
+#: Short notices that name a license. Most of the words must be there, in order.
 NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software "
@@ -32,57 +39,139 @@ NOTICES = {
     "licensed under cc by": "cc-by",
 }
 
-#: Word pairs of a notice that must be found in its span, in percent, and the widest gap between
-#: two diagonals of one span.
-MATCH_PERCENT, MAX_SHIFT = 70, 3
+#: Whole license texts; a file's name starts with its label, such as ``gpl-3.txt``.
+LICENSES = Path(__file__).with_name("licenses")
+
+#: Word pairs that must be found, in percent of those covered, and the fewest that make a passage of a license.
+MATCH_PERCENT, PASSAGE_PAIRS = 70, 20
+
+#: Words put in less words left out may come to this, and one more for every ten pairs found.
+MAX_SHIFT = 3
+
+#: Pairs to skip in the document and in the notice until they agree again, short ways first.
+GAPS = sorted(((a, b) for a in range(11) for b in range(11) if abs(a - b) <= MAX_SHIFT), key=lambda gap: (max(gap), sum(gap)))
 
-#: Letters other than A to Z keep their case.
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: A comparison ends once it lacks this many found pairs more than ``MATCH_PERCENT`` allows, times 100.
+MAX_DEBT = 1000
 
+#: Four numbers of words fit into 64 bits.
+WORD_BITS = 15
 
-def plain_words() -> Column:
-    """Runs of letters and digits; A to Z read as a to z, every character beyond ASCII taken as a letter."""
-    return F.array_remove(F.split(F.translate(full_text(), UPPER, LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+#: Words are runs of letters and digits: A to Z read as a to z, every character beyond ASCII is a letter.
+AS_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
 
-def notice_pairs(spark: SparkSession) -> DataFrame:
-    """Each notice's word pairs with their place in it; ``exact`` marks the phrases. No notice has over 64 pairs."""
-    rows = []
-    for exact, notices in ((True, PHRASES), (False, NOTICES)):
-        for notice, label in notices.items():
-            words = notice.split(" ")
-            rows += [(i, len(words) - 1, notice, label, exact, *words[i:i + 2]) for i in range(len(words) - 1)]
-    return (spark.createDataFrame(rows, "place int, places int, notice string, label string, exact boolean, notice_first string, notice_second string")
-            .withColumn("hash", F.xxhash64("notice_first", "notice_second")))
+def plain_words(text: str) -> list[bytes]:
+    return text.encode().translate(AS_WORDS).split()
 
 
-def license_spans(docs: DataFrame) -> DataFrame:
-    """Verified places of license notices in every whole text.
+def among(keys: np.ndarray, known: np.ndarray) -> list[tuple[int, int]]:
+    """Places and values of the keys above 0 that are in the sorted array ``known``."""
+    at = np.flatnonzero(keys)
+    values = keys[at]
+    same = known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    return list(zip(at[same].tolist(), values[same].tolist()))
 
-    Returns per place ``doc_id``, ``label``, ``exact``, ``start`` (in words, from 0) and ``score``, the
-    share of the notice's word pairs found there. A null, empty or one-word text has no place;
-    repeated rows have theirs once; other columns of ``docs`` are ignored.
+
+class Notices:
+    """Numbered words of all notices one after the other, and where to start comparing.
+
+    Of a short notice at least one in any set of pairs must be found that is larger than the number that
+    may be missing; the longest pairs are taken, as they are rare. A passage of a license with 70 % of
+    its pairs has four words in a row somewhere.
     """
-    texts = docs.select("doc_id", plain_words().alias("first"))
-    texts = texts.select("doc_id", F.arrays_zip("first", F.expr("slice(first, 2, size(first))").alias("second")).alias("pairs"))
-    pairs = texts.select("doc_id", F.posexplode("pairs").alias("at", "pair")).select("doc_id", "at", "pair.first", "pair.second")
-    # The pairs of the notices above: about a hundred rows. Equal hashes are checked against the words themselves.
-    hits = (pairs.withColumn("hash", F.xxhash64("first", "second")).join(F.broadcast(notice_pairs(docs.sparkSession)), "hash")
-            .where("first = notice_first AND second = notice_second"))
-    keys = ["doc_id", "notice", "label", "exact", "places"]
-    # One bit for each pair of the notice that stands on the diagonal.
-    votes = hits.groupBy(*keys, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"))
-
-    ordered = Window.partitionBy(*keys).orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(ordered) > MAX_SHIFT)
-    spans = (votes.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(ordered))
-             .groupBy(*keys, "span").agg(F.bit_or("found").alias("found"), F.max_by(
-                 "diagonal", F.struct(F.bit_count("found"), -F.col("diagonal"))).alias("start")))
-    score = F.bit_count("found") / F.col("places")
-    enough = F.when(F.col("exact"), score == 1).otherwise(100 * score >= MATCH_PERCENT)
-    return (spans.where(enough).groupBy("doc_id", "label", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"))
-            .agg(F.max(score).alias("score")))
+
+    def __init__(self, licenses: dict[str, str]):
+        known = [(n, label, kind) for kind, notices in (("phrase", PHRASES), ("short", NOTICES)) for n, label in notices.items()]
+        known += [(text, name.split("-")[0] if not name.startswith("cc-by") else "cc-by", "license") for name, text in licenses.items()]
+        self.numbers: dict[bytes, int] = {}
+        self.pairs: list[int] = []
+        self.notices, owner, short, long = [], [], {}, {}
+        for text, label, kind in known:
+            words = plain_words(text)
+            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
+            start = len(self.pairs)
+            pairs = [x << WORD_BITS | y for x, y in zip(ids, ids[1:])]
+            if kind == "license":
+                for i in range(len(pairs) - 2):
+                    long.setdefault(pairs[i] << 2 * WORD_BITS | pairs[i + 2], []).append(start + i)
+            else:
+                missing = 0 if kind == "phrase" else len(pairs) * (100 - MATCH_PERCENT) // 100
+                for i in sorted(range(len(pairs)), key=lambda i: -len(words[i] + words[i + 1]))[:missing + 1]:
+                    short.setdefault(pairs[i], []).append(start + i)
+            # Nothing equals -1, and no gap is as wide as what separates two notices.
+            self.pairs += pairs + [-1] * 12
+            owner += [len(self.notices)] * (len(pairs) + 12)
+            self.notices.append((label, kind, start, len(pairs)))
+        if len(self.numbers) >> WORD_BITS:
+            raise ValueError("the notices have more different words than can be numbered")
+        self.owner, self.short, self.long = owner, short, long
+        self.short_keys, self.long_keys = np.array(sorted(short)), np.array(sorted(long))
+
+    def compare(self, pairs: list[int], at: int, place: int, step: int) -> tuple[int, int, int, int]:
+        """Follow document and notice from a shared pair; returns the pairs found, and those found, those missed and the end while enough were found."""
+        found = missed = shift = 0
+        good = (0, 0, at)
+        while True:
+            for a, b in GAPS:
+                i, j = at + step * (a + 1), place + step * (b + 1)
+                if 0 <= i < len(pairs) and 0 <= j < len(self.pairs) and pairs[i] == self.pairs[j] and abs(shift + a - b) <= MAX_SHIFT + found // 10:
+                    break
+            else:
+                return found, *good
+            at, place, shift, found, missed = i, j, shift + a - b, found + 1, missed + max(a, b)
+            balance = (100 - MATCH_PERCENT) * found - MATCH_PERCENT * missed
+            if balance >= 0:
+                good = found, missed, at
+            elif balance < -MAX_DEBT:
+                return found, *good
+
+    def find(self, words: list[bytes]) -> list[tuple[str, bool, int, float]]:
+        """Label, whether it is an exact phrase, first word, and share of the pairs found, of every notice."""
+        ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+        keys = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] << WORD_BITS | ids[1:], 0)
+        short = among(keys, self.short_keys)
+        long = among(np.where((keys[:-2] > 0) & (keys[2:] > 0), keys[:-2] << 2 * WORD_BITS | keys[2:], 0), self.long_keys)
+        if not short and not long:
+            return []
+        pairs, result = keys.tolist(), set()
+        for at, key in short:
+            for place in self.short[key]:
+                label, kind, first, size = self.notices[self.owner[place]]
+                if kind == "phrase":
+                    start = at - (place - first)
+                    if start >= 0 and pairs[start:start + size] == self.pairs[first:first + size]:
+                        result.add((label, True, start, 1.0))
+                else:
+                    found = 1 + self.compare(pairs, at, place, -1)[0] + self.compare(pairs, at, place, 1)[0]
+                    if 100 * found >= MATCH_PERCENT * size:
+                        result.add((label, False, at, found / size))
+        passages, done = [], {}
+        for at, key in long:
+            for place in self.long[key]:
+                notice = self.owner[place]
+                if at <= max(done.get(notice, -1), done.get((notice, at - place), -1)):
+                    continue
+                _, before, missed_before, start = self.compare(pairs, at, place, -1)
+                _, after, missed_after, end = self.compare(pairs, at, place, 1)
+                found = before + 1 + after
+                done[notice, at - place] = end
+                if found >= PASSAGE_PAIRS:
+                    done[notice] = end
+                    passages.append((found, start, end + 1, self.notices[notice][0], found / (found + missed_before + missed_after)))
+        # Licenses share sentences: a passage counts for the license that has most of it.
+        most = np.zeros(len(pairs) if passages else 0, np.int64)
+        for found, start, end, _, _ in passages:
+            np.maximum(most[start:end], found, out=most[start:end])
+        for found, start, end, label, score in passages:
+            if 2 * np.count_nonzero(most[start:end] > found) <= end - start:
+                result.add((label, False, start, score))
+        return sorted(result)
+
+
+@lru_cache(maxsize=1)
+def known_notices(licenses: tuple[tuple[str, str], ...]) -> Notices:
+    return Notices(dict(licenses))
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -90,20 +179,31 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_base`` (places of the exact phrases),
     ``first_word`` and ``last_word`` (their first and last place, else null), ``base_labels``, ``labels``
-    (also those of the longer notices; distinct, sorted, joined by commas) and ``score`` (the best
-    match, 0 without any). A null text counts as empty. An empty table gives no rows.
+    (also those of the other notices; distinct, sorted, joined by commas) and ``score`` (the best
+    match, 0 without any). Every row is judged by its own text, whatever its id. A null text counts as
+    empty. An empty table gives no rows.
     """
-    exact = F.col("exact")
-    found = license_spans(docs).groupBy("doc_id").agg(
-        F.count_if(exact).alias("n_base"), F.min(F.when(exact, F.col("start"))).alias("first_word"),
-        F.max(F.when(exact, F.col("start"))).alias("last_word"),
-        F.array_join(F.sort_array(F.collect_set(F.when(exact, F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"), F.max("score").alias("score"))
-    sizes = docs.select("doc_id", F.size(plain_words()).cast("long").alias("n_words"))
-    return sizes.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+    # Read here and shipped to the workers.
+    licenses = tuple((file.stem, file.read_text()) for file in sorted(LICENSES.glob("*.txt")))
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notices = known_notices(licenses)
+        for part, texts in slices(batches):
+            rows = []
+            for text in texts:
+                words = plain_words(text)
+                found = notices.find(words) if len(words) > 1 else []
+                exact = [start for _, is_exact, start, _ in found if is_exact]
+                rows.append((len(words), len(exact), min(exact, default=None), max(exact, default=None),
+                             ",".join(sorted({f[0] for f in found if f[1]})), ",".join(sorted({f[0] for f in found})),
+                             max((f[3] for f in found), default=0.0)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows), types)], ["doc_id", *names])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {id_type}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double")
 
 
 def license_notices_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -206,6 +206,21 @@ def test_license_notices(spark):
                      4: (0, None, None, "", ""), 5: (0, None, None, "", ""), 6: (1, 1, 1, "cc-by", "cc-by"), 7: (0, None, None, "", "mit")}
 
 
+def test_license_passages_from_any_part(spark):
+    """Parts of whole licenses, also with changed or shuffled words."""
+    def part(name, start, end):
+        return " ".join((license_scan.LICENSES / f"{name}.txt").read_text().split()[start:end])
+
+    warranty = part("mit", 102, 160)
+    changed = " ".join("changed" if i % 12 == 6 else w for i, w in enumerate(part("gpl-3", 3000, 3200).split()))
+    mixed = warranty.split()
+    random.Random(1).shuffle(mixed)
+    rows = [("Some prose before. " + warranty, "mit"), (part("bsd-3", 130, 200), "bsd"), (changed, "gpl"), (" ".join(mixed), ""),
+            (part("apache-2.0", 700, 800), "apache"), (part("mpl-2.0", 1000, 1100), "mpl"), (part("mit", 0, 170), "mit")]
+    found = license_scan.license_notices(documents(spark, [text for text, _ in rows])).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: label for i, (_, label) in enumerate(rows)}
+
+
 def strange_texts():
     """Invented strings of characters that tokenizers treat specially."""
     rnd = random.Random(1)
