@@ -221,6 +221,14 @@ def test_license_passages_from_any_part(spark):
     assert {r.doc_id: r.labels for r in found} == {i: label for i, (_, label) in enumerate(rows)}
 
 
+def test_scattered_word_pairs_are_no_license_notice(spark):
+    """All pairs of a notice in their order, each three words further off than the one before."""
+    words = next(iter(n for n in license_scan.NOTICES if n.startswith("redistribution"))).split()
+    scattered = " ".join(f"{x} {y} other text" for x, y in zip(words, words[1:]))
+    found = license_scan.license_notices(documents(spark, [scattered, " ".join(words)])).collect()
+    assert {r.doc_id: r.labels for r in found} == {0: "", 1: "bsd"}
+
+
 def strange_texts():
     """Invented strings of characters that tokenizers treat specially."""
     rnd = random.Random(1)
