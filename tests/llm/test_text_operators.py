@@ -229,6 +229,13 @@ def test_scattered_word_pairs_are_no_license_notice(spark):
     assert {r.doc_id: r.labels for r in found} == {0: "", 1: "bsd"}
 
 
+def test_license_notices_belong_to_rows(spark):
+    """Invented rows without an id or with a shared one."""
+    rows = [(None, "all rights reserved"), (None, "nothing"), (1, "cc by"), (1, "nothing")]
+    found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, r.labels, r.n_base) for r in found) == [(0, "", 0), (0, "reserved", 1), (1, "", 0), (1, "cc-by", 1)]
+
+
 def strange_texts():
     """Invented strings of characters that tokenizers treat specially."""
     rnd = random.Random(1)
