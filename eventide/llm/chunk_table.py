@@ -16,8 +16,8 @@ from functools import lru_cache
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Chunks a worker's table holds before it starts anew, and the longest chunk it keeps.
-TABLE_CHUNKS, KEPT_LENGTH = 400_000, 64
+#: Chunks of each of the two generations in a worker's table, and the longest chunk it keeps.
+TABLE_CHUNKS, KEPT_LENGTH = 250_000, 64
 
 #: Characters of text taken at a time, so that memory follows this and not the batch.
 SLICE_CHARS = 1_000_000
@@ -29,24 +29,41 @@ def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+class RecentTable:
+    """What a function returns for each string, kept for the strings used lately.
+
+    New strings and those used again go to the young generation. Once that is full it becomes the old
+    one, and what was only in the old one is forgotten, so frequent strings stay for good.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list]):
+        self.compute, self.young, self.old = compute, {}, {}
+
+    def values(self, split: list[list[str]]) -> list[list]:
+        """The values of all strings of every list."""
+        wanted = set().union(*split)
+        if len(self.young) > TABLE_CHUNKS:
+            self.young, self.old = {}, self.young
+        missing = wanted.difference(self.young)
+        again = missing.intersection(self.old)
+        self.young.update((s, self.old[s]) for s in again)
+        fresh = list(missing - again)
+        self.young.update(zip(fresh, self.compute(fresh)))
+        found = [list(map(self.young.__getitem__, strings)) for strings in split]
+        for s in fresh:
+            if len(s) > KEPT_LENGTH:
+                del self.young[s]
+        return found
+
+
 class ChunkTable:
     """Ids per chunk as little-endian unsigned 32-bit integers."""
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]]):
-        self.split, self.encode, self.known = split, encode, {}
+        self.split, self.known = split, RecentTable(encode)
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(t) for t in texts]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > TABLE_CHUNKS:
-            self.known, new = {}, set().union(*split)
-        fresh = list(new)
-        self.known.update(zip(fresh, self.encode(fresh)))
-        found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
-        for chunk in fresh:
-            if len(chunk) > KEPT_LENGTH:
-                del self.known[chunk]
-        return found
+        return [b"".join(found) for found in self.known.values([self.split(t) for t in texts])]
 
 
 def packed(ids) -> bytes:

@@ -39,18 +39,34 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Rounds:
+    """A table that each round of a job writes anew; the one before is deleted once the new one is complete."""
+
+    def __init__(self, first: DataFrame, name: str):
+        self.spark, self.name, self.path = first.sparkSession, name, None
+        self.update(first)
+
+    def update(self, table: DataFrame) -> None:
+        old, self.path = self.path, new_output_dir(self.spark, self.name)
+        table.write.parquet(self.path)
+        self.table = self.spark.read.schema(table.schema).parquet(self.path)
+        if old:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def with_global_rank(df: DataFrame, order: Sequence[str], rank: str, total: str,
-                     within: str | None = None, buckets: int = RANK_BUCKETS) -> DataFrame:
+                     within: str | None = None, buckets: int | Column = RANK_BUCKETS) -> DataFrame:
     """Number all rows from 0 without a global sort; ``total`` holds the row count.
 
     Rows are dealt into a fixed number of hash buckets of the first ``order`` column, numbered
     inside their bucket in ``order``, and moved up by the size of the buckets before. The
     numbering depends on the rows only, not on files or partitions. Rows equal in every
     ``order`` column may swap numbers. ``within`` names a column of few distinct values, each of
-    which is numbered on its own.
+    which is numbered on its own; ``buckets`` may depend on it.
     """
     keys = [within] if within else []
-    bucket = F.pmod(F.xxhash64(order[0]), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(order[0]), buckets if isinstance(buckets, Column) else F.lit(buckets)).cast("int")
     sizes = df.groupBy(*keys, bucket.alias("_bucket")).agg(F.count("*").alias("_n"))
     group = Window.partitionBy(*keys)
     before = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

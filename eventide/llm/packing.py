@@ -19,8 +19,9 @@ from eventide.llm.chunk_table import packed, slices, tokenizer_bytes, word_bpe_t
 from eventide.llm.common import read_documents, saved, with_global_rank
 
 #: Pieces of one length are numbered in so many buckets; with at most ``size`` lengths this
-#: bounds the table of bucket sizes, and it spreads a length that very many pieces share.
-LENGTH_BUCKETS = 64
+#: bounds the table of bucket sizes, and it spreads a length that very many pieces share. Long
+#: texts consist of full pieces above all, so these have more buckets.
+LENGTH_BUCKETS, FULL_BUCKETS = 64, 8192
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, size: int, end_id: int) -> DataFrame:
@@ -116,7 +117,9 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
             offset += n * length
         first += times
     places = spark.createDataFrame(runs, "length bigint, _from bigint, _to bigint, _first bigint, _times bigint, _offset bigint")
-    ranked = with_global_rank(pieces, ["doc_id", "start"], "_rank", "_count", within="length", buckets=LENGTH_BUCKETS)
+    # A long document has many pieces, which the bucket must tell apart.
+    ranked = with_global_rank(pieces.withColumn("_piece", F.xxhash64("doc_id", "start")), ["_piece", "doc_id", "start"], "_rank", "_count", within="length",
+                              buckets=F.when(F.col("length") == size, FULL_BUCKETS).otherwise(LENGTH_BUCKETS))
     inside = (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))
     nth = F.col("_rank") - F.col("_from")
     # The patterns' lengths: their number is bounded by ``size``, not by the corpus.
