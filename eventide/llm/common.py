@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -39,6 +40,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, number: str) -> DataFrame:
+    """Add a number to every row that stays the same whenever the rows are read again.
+
+    Rows read from Parquet files are numbered by file and position, without another copy of the data. Others are
+    written first.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        df = saved(df, "numbered_rows")
+    place = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    paths = sorted(r["_file"] for r in place.select("_file").distinct().collect())
+    # One row for each file, as many as the driver lists to plan the scan.
+    files = df.sparkSession.createDataFrame(list(enumerate(paths)), "_number bigint, _file string")
+    return (place.join(F.broadcast(files), "_file")
+            .withColumn(number, F.shiftleft("_number", 40) + F.col("_index")).select(*df.columns, number))
+
+
 class Rounds:
     """A table that each round of a job writes anew; the one before is deleted once the new one is complete."""
 

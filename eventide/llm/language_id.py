@@ -37,6 +37,8 @@ UNUSUAL = 6.0
 #: Weight of evidence: scores follow from the lead in bits per letter, times at most so many letters.
 LETTERS = 40
 
+WORDS_AT_ONCE = 10_000
+
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -141,7 +143,9 @@ def merged_models(counts: dict[str, dict[str, int]]) -> LanguageModels:
 def word_scorer(model: bytes) -> tuple[LanguageModels, RecentTable]:
     """The model and the bits of the words that a Python worker has met lately."""
     models = pickle.loads(model)
-    return models, RecentTable(lambda words: [bits.tobytes() for bits in models.word_bits(words)])
+    # Some words at a time, as every letter needs a number for each language and order.
+    return models, RecentTable(lambda words: [bits.tobytes() for i in range(0, len(words), WORDS_AT_ONCE)
+                                              for bits in models.word_bits(words[i:i + WORDS_AT_ONCE])])
 
 
 def text_bits(models: LanguageModels, table: RecentTable, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -107,6 +107,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
                  np.array([int(r["quality"] > 0) for r in found]))
 
 
+def text_scores(texts: list[str], model: tuple[np.ndarray, float]) -> np.ndarray:
+    share, offset = model
+    rows, owner = features(texts)
+    odds = np.bincount(owner, share[rows], len(texts)) / (CALM + np.bincount(owner, minlength=len(texts))) + offset
+    return 1 / (1 + np.exp(-odds))
+
+
 def quality_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """Score every whole text with a fitted model.
 
@@ -114,20 +121,26 @@ def quality_scores(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
     null or empty text has no features and gets the score of the model's offset; equal texts get
     equal scores; an empty table gives no rows; other columns of ``docs`` are ignored.
     """
-    share, offset = model
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for part, texts in slices(batches):
-            rows, owner = features(texts)
-            count = np.bincount(owner, minlength=len(texts))
-            odds = np.bincount(owner, share[rows], len(texts)) / (CALM + count) + offset
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-odds)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(text_scores(texts, model))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, score double")
 
 
+def good_documents(docs: DataFrame, model: tuple[np.ndarray, float], least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose texts score ``least`` or more, as they are; scores as in ``quality_scores``."""
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        for part, texts in slices(batches):
+            yield part.filter(pa.array(text_scores(texts, model) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """A third of all documents, by a checksum of the id, never used for training."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1

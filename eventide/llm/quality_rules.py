@@ -7,7 +7,7 @@ measure lies far outside the usual spread of its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import SPACE, full_text, read_documents, saved
@@ -26,8 +26,9 @@ MEASURES = {
 #: the median to the upper quartile.
 SPREADS = 6.0
 
-#: Groups of fewer documents use the sketch of their language, small languages that of the corpus.
-MIN_GROUP = 100
+#: A group of so many documents has half a say in its limits, its language the other half; larger ones have
+#: more. A language shares its say with the whole corpus in the same way.
+HALF_SAY = 100
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -66,7 +67,10 @@ def _shares(measures: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(shares: DataFrame) -> DataFrame:
-    """Upper limit of every measure per language and source, from merged quantile sketches."""
+    """Upper limit of every measure per language and source, from merged quantile sketches.
+
+    Limits blend smoothly from the corpus to the group as it grows, so one more document never turns them over.
+    """
     keys = ["lang", "source"]
     group = shares.groupBy(*keys).agg(F.count("*").alias("n"),
                                       *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
@@ -87,10 +91,12 @@ def adaptive_limits(shares: DataFrame) -> DataFrame:
     overall = overall.select(*limits(overall, "all"))
     # One row.
     joined = by_group.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(overall))
-    return joined.select(*keys, *[
-        F.when(F.col("group_n") >= MIN_GROUP, F.col(f"group_{m}"))
-        .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{m}"))
-        .otherwise(F.col(f"all_{m}")).alias(f"max_{m}") for m in MEASURES])
+
+    def blended(own: str, wider: Column, measure: str) -> Column:
+        say = F.pow(f"{own}_n", F.lit(2)) / (F.pow(f"{own}_n", F.lit(2)) + HALF_SAY ** 2)
+        return say * F.col(f"{own}_{measure}") + (1 - say) * wider
+
+    return joined.select(*keys, *[blended("group", blended("lang", F.col(f"all_{m}"), m), m).alias(f"max_{m}") for m in MEASURES])
 
 
 def quality_rules(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventide.llm import (chunk_table, components, exact_dedup, jaccard_join, license_scan, packing, personal_data,
@@ -119,6 +120,17 @@ def test_quality_limits_follow_the_group(spark):
     assert kept == set(range(700))
 
 
+def test_quality_limits_hardly_move_with_one_more_document(spark):
+    """An invented source of 99 and of 100 documents in a language whose others have no signs."""
+    def limit(n):
+        rows = [("en", "news", 0.0)] * 300 + [("en", "code", 0.1 + 0.001 * (i % 10)) for i in range(n)]
+        shares = spark.createDataFrame(rows, "lang string, source string, share double")
+        limits = quality_rules.adaptive_limits(shares.select("lang", "source", *[F.col("share").alias(m) for m in quality_rules.MEASURES]))
+        return limits.where("source = 'code'").first()["max_symbol_share"]
+
+    assert abs(limit(99) - limit(100)) < 0.01 * limit(100)
+
+
 def linked_groups(texts, n, percent):
     sets = []
     for text in texts:
