@@ -45,14 +45,23 @@ DIGIT_WORDS = {word: sign for words in (
     "zéro un deux trois quatre cinq six sept huit neuf", "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ) for sign, word in enumerate(words.split())} | {"plus": "+", "oh": 0}
 
-FOREIGN = re.compile(f"[{INVISIBLE}{CYRILLIC}{GREEK}！-～]|(?![0-9])\\d")
+#: Also full-width characters, and the bold, slanted and other styled letters of mathematics.
+FOREIGN = re.compile(f"[{INVISIBLE}{CYRILLIC}{GREEK}！-～\U0001D400-\U0001D7FF]|(?![0-9])\\d")
 WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 #: Digits, spelled or not, with nothing between them that an identifier could not hold.
 DIGIT_RUN = re.compile(rf"\b(?:{WORD}|[0-9]+)\b(?:(?:[\s,.+()\[\]{{}}<>-]|\bdot\b)*+(?:{WORD}|[0-9]+)\b)+", re.IGNORECASE)
 SPELLED = re.compile(rf"\b({WORD})\b(?:[ ,-]+(?=(?:{WORD}|[0-9]+)\b))?", re.IGNORECASE)
-AT_SIGN = re.compile(r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+(?=[a-z0-9-]+\s*[(\[{<]?\s*\bdot\b)", re.IGNORECASE)
-DOT_SIGN = re.compile(r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
-DISGUISE = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]|\sdot\s", re.IGNORECASE)
+#: White space in front is only taken from its start, so that a long run is read once.
+AT_SIGN = re.compile(r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|(?<!\s)\s+at\s+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*\s*[(\[{<]?\s*\bdot\b)", re.IGNORECASE)
+DOT_SIGN = re.compile(r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|(?<!\s)\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
+DISGUISE = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]|\sdot\s|\s@\s", re.IGNORECASE)
+#: "at" before a plain domain is mostly prose, but not behind a name that is itself spelled with "dot".
+SPELLED_NAME = re.compile(r"\b[a-z0-9_%+-]{1,64}(?:\s{1,3}dot\s{1,3}[a-z0-9_%+-]{1,64}){1,5}\s{1,3}at\s{1,3}(?=[a-z0-9-]+\.[a-z])", re.IGNORECASE)
+#: Signs with spaces around them; a full stop with a space on one side only ends a sentence.
+SPACED = re.compile(r"(?<=[A-Za-z0-9])\s{1,3}@\s{1,3}[A-Za-z0-9-]{1,63}(?:(?:\.|\s{1,3}\.\s{1,3})[a-z0-9-]{1,63}){1,5}\b")
+#: Signs written as numbered or named characters of a web page.
+ENTITY = re.compile("&(?:#0{0,4}(64|46|43|45|95);|#x0{0,4}(40|2e|2b|2d|5f);|(commat|period|plus|lowbar);)", re.IGNORECASE)
+ENTITY_NAMES = {"commat": "@", "period": ".", "plus": "+", "lowbar": "_"}
 
 
 def passes_luhn(digits: str) -> bool:
@@ -115,9 +124,16 @@ def plain_letter(match: re.Match) -> str:
         return ""
     if "！" <= c <= "～":
         return chr(ord(c) - 0xFEE0)
+    if c >= "\U0001D400":
+        return unicodedata.normalize("NFKC", c)[:1]
     return LOOKALIKES.get(c) or str(unicodedata.decimal(c))
 
 
+def plain_sign(match: re.Match) -> str:
+    number, hexadecimal, name = match.groups()
+    return chr(int(number)) if number else chr(int(hexadecimal, 16)) if hexadecimal else ENTITY_NAMES[name.lower()]
+
+
 def spelled_digits(text: str) -> list[re.Match]:
     """Spelled digits that stand with others; the shortest identifier, an IP address, has four."""
     found = []
@@ -138,6 +154,8 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     traced = Traced(text)
     if not text.isascii():
         traced.rewrite(FOREIGN.finditer(text), plain_letter)
+    if "&" in traced.text:
+        traced.rewrite(ENTITY.finditer(traced.text), plain_sign)
     readings = [traced]
     if spelled := spelled_digits(traced.text):
         readings.append(copy(traced))
@@ -145,6 +163,8 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     found = set()
     for traced in readings:
         if DISGUISE.search(traced.text):
+            traced.rewrite(SPELLED_NAME.finditer(traced.text), lambda m: re.sub(r"\s+dot\s+", ".", m[0], flags=re.IGNORECASE).split()[0] + "@")
+            traced.rewrite(SPACED.finditer(traced.text), lambda m: re.sub(r"\s+", "", m[0]))
             traced.rewrite(AT_SIGN.finditer(traced.text), lambda m: "@")
             traced.rewrite(DOT_SIGN.finditer(traced.text), lambda m: ".")
         if traced.text != text:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -188,6 +189,12 @@ PERSONAL = [
     ("port one 192 dot 168 dot 0 dot 1", [("ip", "192 dot 168 dot 0 dot 1")]),
     ("from 192.168.zero.one on", [("ip", "192.168.zero.one")]),
     ("one or two, three (four) plus five", []),
+    ("ask john dot doe at gmail.com today", [("email", "john dot doe at gmail.com")]),
+    ("jane at mail.example dot com", [("email", "jane at mail.example dot com")]),
+    ("or jane @ example . com maybe", [("email", "jane @ example . com")]),
+    ("to jane&#64;example.com and x", [("email", "jane&#64;example.com")]),
+    ("𝐣ane@example.com", [("email", "𝐣ane@example.com"), ("email", "ane@example.com")]),
+    ("Meet @ noon. The bus is @ 9. Then look at the dot at home & see at www.example.org, fish &amp; chips", []),
 ]
 
 
@@ -200,6 +207,27 @@ def test_personal_data_spans_refer_to_the_source(spark):
     assert masked[0] == "mail <EMAIL>, now" and masked[6] == PERSONAL[6][0] and masked[7] is None
 
 
+def test_long_white_space_costs_no_time():
+    start = time.process_time()
+    assert len(personal_data.find_spans("a dot b at c dot org" + " " * 1_000_000 + "x")[1]) == 1
+    assert personal_data.find_spans("one @ (" + "\t" * 1_000_000 + "+1 " + " " * 1_000_000)[1] == []
+    assert time.process_time() - start < 3
+
+
+def test_plain_cards_and_phones_equal_plain_patterns():
+    rnd = random.Random(8)
+    for _ in range(20000):
+        text = "".join(rnd.choices("0123456789945  -+().x", k=rnd.randint(8, 60)))
+        expected = []
+        for kind, pattern, low, high in (("card", r"[0-9]([\x20-]?[0-9])+", 13, 19), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 9, 15)):
+            for m in re.finditer(pattern, text):
+                digits = [int(c) for c in m[0] if c.isdigit()]
+                doubled = sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+                if low <= len(digits) <= high and (kind == "phone" or doubled % 10 == 0):
+                    expected.append((kind, *m.span()))
+        assert [s for s in personal_data.plain_spans(text) if s[0] in ("card", "phone")] == expected
+
+
 def test_plain_identifiers_equal_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
     rnd = random.Random(2)
