@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 TABLE_CHUNKS, KEPT_LENGTH = 250_000, 64
 
 #: Characters of text taken at a time, so that memory follows this and not the batch.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 
 
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:

@@ -52,7 +52,7 @@ WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 DIGIT_RUN = re.compile(rf"\b(?:{WORD}|[0-9]+)\b(?:(?:[\s,.+()\[\]{{}}<>-]|\bdot\b)*+(?:{WORD}|[0-9]+)\b)+", re.IGNORECASE)
 SPELLED = re.compile(rf"\b({WORD})\b(?:[ ,-]+(?=(?:{WORD}|[0-9]+)\b))?", re.IGNORECASE)
 #: White space in front is only taken from its start, so that a long run is read once.
-AT_SIGN = re.compile(r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|(?<!\s)\s+at\s+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*\s*[(\[{<]?\s*\bdot\b)", re.IGNORECASE)
+AT_SIGN = re.compile(r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|(?<!\s)\s+at\s+(?!(?:the|this|that|an?|my|our|your)\s)(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*\s*[(\[{<]?\s*\bdot\b)", re.IGNORECASE)
 DOT_SIGN = re.compile(r"(?:(?<!\s)\s+)?[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|(?<!\s)\s+dot\s+(?=[a-z0-9])", re.IGNORECASE)
 DISGUISE = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]|\sdot\s|\s@\s", re.IGNORECASE)
 #: "at" before a plain domain is mostly prose, but not behind a name that is itself spelled with "dot".
