@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_to, interval_text, micros, to_micros
+from eventide.operators.sequence import ordered_scan
 
 
 def tumbling_aggregate(df: DataFrame, ts: str, size, keys: Sequence[str], aggs: Sequence[Column],
@@ -160,6 +161,30 @@ def window_collect(df: DataFrame, ts: str, size, keys: Sequence[str], fields: Se
     return out
 
 
+def sliding_distinct(df: DataFrame, ts: str, member: str, size, slide) -> DataFrame:
+    """Exact number of different ``member`` values in each window of ``size`` sliding by ``slide``.
+
+    A member's rows are reduced to the slides in which it occurs. Each lies in ``size / slide`` windows in a row, and where those
+    of two slides meet they are joined to one stretch. So a member counts once in every window, and only the
+    ends of stretches are added up. Windows with nobody in them give no row.
+    """
+    width, spans = to_micros(slide), to_micros(size) // to_micros(slide)
+    slides = df.select(F.floor(F.unix_micros(ts) / width).alias("_slide"), member).distinct()
+    # A member has at most one row for each slide.
+    own = Window.partitionBy(member).orderBy("_slide")
+    alone = spans + 1
+    before = F.coalesce(F.col("_slide") - F.lag("_slide").over(own), F.lit(alone))
+    after = F.coalesce(F.lead("_slide").over(own) - F.col("_slide"), F.lit(alone))
+    ends = slides.select("_slide", before.alias("_before"), after.alias("_after")).select(F.explode(F.array(
+        F.when(F.col("_before") > spans, F.struct((F.col("_slide") + 1).alias("end"), F.lit(1).alias("change"))),
+        F.when(F.col("_after") > spans, F.struct((F.col("_slide") + 1 + spans).alias("end"), F.lit(-1).alias("change"))))).alias("_e"))
+    changes = ends.where("_e IS NOT NULL").groupBy("_e.end").agg(F.sum("_e.change").alias("_change"))
+    # One row for each slide in which the number changes, cut into slices for the running sum.
+    counted = ordered_scan(changes, [], ["end"], F.floor(F.col("end") / 10_000), running_sum={"members": "_change"}, following={"_next": "end"})
+    filled = counted.where("members > 0").select(F.explode(F.sequence("end", F.col("_next") - 1)).alias("_end"), "members")
+    return filled.select(F.timestamp_micros(F.col("_end") * width).alias("window_end"), "members")
+
+
 def count_blocks(df_with_position: DataFrame, keys: Sequence[str], position: str, n: int,
                  aggs: Sequence[Column]) -> DataFrame:
     """Aggregates over each full block of ``n`` consecutive rows per key; the tail gives nothing.

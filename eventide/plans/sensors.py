@@ -7,8 +7,6 @@ over many tasks.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from eventide.operators.lateness import with_arrival_watermark
 from eventide.operators.patterns import followed_by_any
 from eventide.operators.routing import select_tags, tag_by_thresholds, union_all
 from eventide.operators.sequence import ordered_scan, time_bucket
-from eventide.operators.udx import per_window
 from eventide.operators.windows import count_blocks, sliding_aggregate, tumbling_aggregate, window_collect
 from eventide.session import new_output_dir
 from eventide.sources.sinks import kept, read_back, write_table
@@ -195,25 +192,6 @@ def side_output(sensor_readings: DataFrame, threshold: int = 5) -> DataFrame:
 
 # --- jobs over a folder of raw logs -------------------------------------------------------
 
-def sensor_hourly_trend(sensor_readings: DataFrame) -> DataFrame:
-    """Median slope, in cm per hour, over all pairs of a sensor's readings within each UTC hour.
-
-    A few wrong readings hardly move it. The function sees one sensor's hour at a time, which
-    a sensor's rate bounds.
-    """
-    def trend(hour: pd.DataFrame) -> pd.DataFrame:
-        seconds, level = hour["epoch_s"].to_numpy(), hour["level"].to_numpy(float)
-        later, earlier = np.nonzero(seconds[:, None] > seconds[None, :])
-        if not len(later):
-            return hour.iloc[:0][["sensor_id", "window_end"]].assign(readings=0, slope=0.0)
-        slopes = (level[later] - level[earlier]) / (seconds[later] - seconds[earlier]) * 3600
-        return hour.iloc[:1][["sensor_id", "window_end"]].assign(readings=len(hour), slope=np.median(slopes))
-
-    rows = unique_deliveries(sensor_readings.where(F.col("level").isNotNull()), "seq")
-    return per_window(rows.withColumn("ts", ts_seconds("epoch_s")), "ts", "1 hour", ["sensor_id"], trend,
-                      "sensor_id string, window_end timestamp, readings bigint, slope double")
-
-
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
@@ -236,10 +214,6 @@ def sensor_alerts_job(spark, base_dir):
     return read_back(spark, out, alerts.columns)
 
 
-def sensor_hourly_trend_job(spark, base_dir):
-    return sensor_hourly_trend(read_table(spark, base_dir, "sensor_readings"))
-
-
 def sensor_previous_delta_job(spark, base_dir):
     return previous_delta(_readings(spark, base_dir))
 

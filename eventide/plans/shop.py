@@ -9,7 +9,7 @@ from eventide.functions.text import render_rank_report
 from eventide.functions.time import micros, to_micros, ts_seconds, utc_day
 from eventide.operators.dedup import unique_deliveries
 from eventide.operators.sketches import heavy_hitters_sliding
-from eventide.operators.windows import sliding_top_counts, tumbling_aggregate
+from eventide.operators.windows import sliding_distinct, sliding_top_counts, tumbling_aggregate
 from eventide.session import new_output_dir
 from eventide.sources.sinks import read_back, write_table
 from eventide.sources.tables import read_table
@@ -17,10 +17,13 @@ from eventide.sources.tables import read_table
 BEHAVIORS = ("pv", "cart", "fav", "buy")  # the valid behavior codes, exact text
 
 
-def page_view_rows(user_behavior: DataFrame) -> DataFrame:
-    """Distinct deliveries with behavior exactly ``pv``, with ``ts`` from epoch seconds."""
-    pv = user_behavior.where(F.col("behavior") == "pv")
-    return unique_deliveries(pv, "seq").withColumn("ts", ts_seconds("epoch_s"))
+def page_view_rows(user_behavior: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the time ``ts`` of distinct deliveries with behavior exactly ``pv``.
+
+    Whole rows are compared to find copies, so only what is needed is read and moved.
+    """
+    pv = user_behavior.where(F.col("behavior") == "pv").select("seq", "epoch_s", *columns)
+    return unique_deliveries(pv, "seq").select(*columns, ts_seconds("epoch_s").alias("ts"))
 
 
 def hot_ranking(rows: DataFrame, key: str, n: int = 3, size="1 hour", slide="5 minutes") -> DataFrame:
@@ -30,12 +33,12 @@ def hot_ranking(rows: DataFrame, key: str, n: int = 3, size="1 hour", slide="5 m
 
 def hot_items(user_behavior: DataFrame, n: int = 3, size="1 hour", slide="5 minutes") -> DataFrame:
     """Top ``n`` items by page views in each window of ``size`` sliding by ``slide``."""
-    return hot_ranking(page_view_rows(user_behavior), "item_id", n, size, slide)
+    return hot_ranking(page_view_rows(user_behavior, "item_id"), "item_id", n, size, slide)
 
 
 def hot_categories(user_behavior: DataFrame, n: int = 3, size="1 hour", slide="5 minutes") -> DataFrame:
     """Top ``n`` categories by page views per sliding window; rows without a category are left out."""
-    rows = page_view_rows(user_behavior.where(F.col("category_id").isNotNull()))
+    rows = page_view_rows(user_behavior.where(F.col("category_id").isNotNull()), "category_id")
     return hot_ranking(rows, "category_id", n, size, slide)
 
 
@@ -56,7 +59,7 @@ def hot_items_approx(user_behavior: DataFrame, n: int = 3, size="1 hour", slide=
     summary); an estimate exceeds the true count by at most ``N / (counters + 1)``
     for a window of ``N`` page views and never falls below it.
     """
-    rows = page_view_rows(user_behavior).select("item_id", "ts")
+    rows = page_view_rows(user_behavior, "item_id")
     return heavy_hitters_sliding(rows, "ts", "item_id", size, slide, n, counters)
 
 
@@ -78,6 +81,12 @@ def unique_visitors(user_behavior: DataFrame, size="1 hour") -> DataFrame:
     return out.select(F.timestamp_micros(F.col("_start") + F.lit(to_micros(size))).alias("window_end"), "uv")
 
 
+def rolling_visitors(user_behavior: DataFrame, size="1 day", slide="5 minutes") -> DataFrame:
+    """Exact distinct page-viewing users in the past ``size``, for every ``slide``."""
+    pv = user_behavior.where(F.col("behavior") == "pv").select("user_id", ts_seconds("epoch_s").alias("ts"))
+    return sliding_distinct(pv, "ts", "user_id", size, slide).withColumnRenamed("members", "visitors")
+
+
 def unique_visitors_approx(user_behavior: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct page-viewing users per UTC hour and per UTC day.
 
@@ -102,7 +111,8 @@ def unique_visitors_approx(user_behavior: DataFrame, lg_k: int = 14) -> DataFram
 
 def item_daily_behavior(user_behavior: DataFrame) -> DataFrame:
     """Per item and UTC day: page views, carts, favourites, buys and distinct users."""
-    rows = unique_deliveries(user_behavior.where(F.col("behavior").isin(*BEHAVIORS)), "seq")
+    rows = user_behavior.where(F.col("behavior").isin(*BEHAVIORS)).select("seq", "item_id", "user_id", "behavior", "epoch_s")
+    rows = unique_deliveries(rows, "seq")
     rows = rows.withColumn("day", utc_day(ts_seconds("epoch_s")))
     # Two partial-aggregated levels instead of a distinct aggregate: per (item, day, user)
     # and then per (item, day), so a hot item is reduced before each exchange.
@@ -184,6 +194,10 @@ def unique_visitors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return unique_visitors(read_table(spark, base_dir, "user_behavior"))
 
 
+def rolling_visitors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rolling_visitors(read_table(spark, base_dir, "user_behavior"))
+
+
 def unique_visitors_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return unique_visitors_approx(read_table(spark, base_dir, "user_behavior"))
 
@@ -293,3 +307,9 @@ SELECT DISTINCT 'login', seq, user_id, make_timestamp(epoch_s * 1000000), status
 UNION ALL
 SELECT DISTINCT 'ad_click', seq, user_id, make_timestamp(epoch_s * 1000000), CAST(ad_id AS VARCHAR) FROM ad_clicks
 """
+
+ROLLING_VISITORS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, CAST(floor(epoch_s / 300) AS BIGINT) AS pane FROM user_behavior WHERE behavior = 'pv')
+SELECT make_timestamp((pane + r.k) * 300 * 1000000) AS window_end, CAST(count(DISTINCT user_id) AS BIGINT) AS visitors
+FROM p CROSS JOIN range(1, 289) AS r(k) GROUP BY pane + r.k
+"""

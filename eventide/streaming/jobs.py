@@ -138,6 +138,20 @@ def level_alerts_stream(sensor_readings: DataFrame, delay: str = "10 seconds", h
                        ["level"], ts_out=["event_ts", "alert_ts"])
 
 
+def alarm_then_recover_stream(alarms: DataFrame, lows: DataFrame, delay: str = "10 seconds", within_s: int = 60) -> DataFrame:
+    """Every alarm reading (level > 100) with every later low one (<= 50) of its sensor less than ``within_s`` after it.
+
+    Both arguments are streams of the readings. The join keeps a reading until the watermark says that no partner can
+    come any more, and pairs are emitted as soon as both readings are there, whichever came first.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return _readings(rows, delay).select(F.col("sensor_id").alias(f"{name}_sensor"), *[F.col(c).alias(f"{name}_{c}") for c in ("seq", "ts", "level")])
+
+    a, b = side(alarms.where("level > 100"), "a"), side(lows.where("level <= 50"), "b")
+    later = F.expr(f"a_sensor = b_sensor AND b_ts >= a_ts AND b_ts < a_ts + INTERVAL {within_s} SECONDS AND (b_ts > a_ts OR b_seq > a_seq)")
+    return a.join(b, later).select(F.col("a_sensor").alias("sensor_id"), "a_seq", "b_seq", "a_ts", "b_ts", "a_level", "b_level")
+
+
 def count_window_stream(sensor_readings: DataFrame, delay: str = "10 seconds", n: int = 10) -> DataFrame:
     return run_ordered(_readings(sensor_readings, delay), ["sensor_id"], "ts", M.CountBlocks(n), ["level"])
 
@@ -317,6 +331,11 @@ def run_level_alerts(spark: SparkSession, sensor_readings: DataFrame, out: str |
     return _read(spark, f"{run_append(df, 'sensor_alerts_stream', out)}/table", df.columns)
 
 
+def run_alarm_then_recover(spark: SparkSession, alarms: DataFrame, lows: DataFrame, out: str | None = None) -> DataFrame:
+    df = alarm_then_recover_stream(alarms, lows)
+    return _read(spark, f"{run_append(df, 'sensor_alarm_then_recover_stream', out)}/table", df.columns)
+
+
 def run_hot_categories(spark: SparkSession, user_behavior: DataFrame, n: int = 3, out: str | None = None) -> DataFrame:
     """Top ``n`` categories by page views per closed 1 h window sliding 5 min."""
     out = out or new_output_dir(spark, "hot_categories_stream")
@@ -405,6 +424,11 @@ def word_count_stream_job(spark: SparkSession, base_dir: str, run: str | None =
     return run_word_count(spark, _stream(spark, base_dir, "word_lines"), out=named_output_dir(spark, "word_count_stream", run))
 
 
+def sensor_alarm_then_recover_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    sides = [_stream(spark, base_dir, "sensor_readings") for _ in range(2)]
+    return run_alarm_then_recover(spark, *sides, out=named_output_dir(spark, "sensor_alarm_then_recover_stream", run))
+
+
 def sensor_running_max_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     return run_sensor_max(spark, _stream(spark, base_dir, "sensor_readings"), out=named_output_dir(spark, "sensor_running_max_stream", run))
 

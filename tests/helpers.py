@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("user_behavior", "web_log_lines", "market_events", "ad_clicks", "login_log", "order_log",
-          "receipt_log", "sensor_readings", "word_lines")
+          "receipt_log", "sensor_readings", "word_lines", "documents")
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:

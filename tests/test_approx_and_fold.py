@@ -12,7 +12,7 @@ from tests.conftest import data_root
 def test_heavy_hitters_within_bound(spark):
     """With only 5 counters per window the summary is lossy; the Misra-Gries bound must hold."""
     ub = read_table(spark, f"{data_root()}/sf0.01", "user_behavior")
-    rows = shop.page_view_rows(ub).select("item_id", "ts")
+    rows = shop.page_view_rows(ub, "item_id")
     k = 5
     approx = heavy_hitters_sliding(rows, "ts", "item_id", "1 hour", "5 minutes", 3, k).toPandas()
     exact = sliding_aggregate(rows, "ts", "1 hour", "5 minutes", ["item_id"], {"cnt": F.count(F.lit(1))}).toPandas()

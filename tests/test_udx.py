@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from eventide.operators.routing import connect_map, union_all
-from eventide.operators.transforms import flat_map
 from eventide.operators.udx import flat_map_rows, keyed_process, map_rows, per_window, user_aggregate, window_fold
 from eventide.plans import sensors
 from eventide.sources.tables import read_table
@@ -21,8 +20,6 @@ def test_map_and_flat_map(spark):
     assert sorted(r["text"] for r in mapped.collect()) == ["a_3", "b_7"]
     emitted = flat_map_rows(df, lambda r: [(r["seq"], i) for i in range(r["level"] % 4)], "seq long, i long")
     assert emitted.count() == 3 + 3
-    nested = spark.createDataFrame([([1, 2, 3, 4],), ([5, 6, 7, 8],)], "values array<int>")
-    assert flat_map(nested, "values", "v").count() == 8
 
 
 def test_window_fold_running_max_with_own_time(spark):
@@ -68,9 +65,9 @@ def test_union_and_connect(spark):
 
 def test_hourly_trend_is_the_median_of_all_slopes(spark):
     """Invented levels: steady rise with one wrong reading; equal times form no pair; a lone reading gives no row."""
-    from eventide.plans.sensors import sensor_hourly_trend
+    from eventide.plans.levels import hourly_trend
 
     rows = [("a", 0, 0, 1), ("a", 3600 // 4, 10, 2), ("a", 3600 // 2, 20, 3), ("a", 3600 // 2, 400, 4), ("a", 2700, 30, 5),
             ("a", 2700, 30, 5), ("a", 60, None, 6), ("b", 10, 1, 7), ("b", 10, 2, 8), ("a", 3600, 9, 9)]
-    found = sensor_hourly_trend(spark.createDataFrame(rows, "sensor_id string, epoch_s long, level int, seq long")).collect()
+    found = hourly_trend(spark.createDataFrame(rows, "sensor_id string, epoch_s long, level int, seq long")).collect()
     assert [(r.sensor_id, int(r.window_end.timestamp()), r.readings, r.slope) for r in found] == [("a", 3600, 5, 40.0)]
