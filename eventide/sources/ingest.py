@@ -101,24 +101,28 @@ def market_event_rows(raw: DataFrame) -> Split:
     return _no_rejects(rows)
 
 
-def web_log_rows(lines: DataFrame, zone: str = "UTC") -> Split:
-    """Parse access-log lines ``ip user - dd/MM/yyyy:HH:mm:ss zone METHOD url``.
+def parsed_web_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """All columns of ``lines`` with the fields of the access-log line ``value`` and ``reason``, null for a valid line.
+
+    A line reads ``ip user - dd/MM/yyyy:HH:mm:ss zone METHOD url``.
 
     Trailing spaces are dropped and the line is split on every single space, inner
     empty fields kept. A line is valid with at least 7 fields and a real calendar
     time in field 3; ``user`` is NULL when it is ``-`` or not a decimal number.
     """
     parts = split_keep_inner(F.col("value"), " ")
-    parsed = lines.select("line_id", "value", parts.alias("_f"))
-    parsed = parsed.withColumn("_ts", parse_log_time(field(F.col("_f"), 3), zone=zone))
-    reason = (F.when(F.size("_f") < 7, F.lit("too_few_fields"))
-              .when(F.col("_ts").isNull(), F.lit("bad_time")))
-    tagged = parsed.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).select(
-        "line_id", field(F.col("_f"), 0).alias("ip"), decimal_long(field(F.col("_f"), 1)).alias("user_id"),
-        F.col("_ts").alias("ts"), field(F.col("_f"), 5).alias("method"), field(F.col("_f"), 6).alias("url"))
-    bad = tagged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-    return Split(valid, bad, tagged)
+    split = lines.withColumn("_f", parts)
+    reason = F.when(F.size("_f") < 7, F.lit("too_few_fields")).when(F.col("ts").isNull(), F.lit("bad_time"))
+    return split.withColumn("ts", parse_log_time(field(F.col("_f"), 3), zone=zone)).select(
+        *lines.columns, field(F.col("_f"), 0).alias("ip"), decimal_long(field(F.col("_f"), 1)).alias("user_id"), "ts",
+        field(F.col("_f"), 5).alias("method"), field(F.col("_f"), 6).alias("url"), reason.alias("reason"))
+
+
+def web_log_rows(lines: DataFrame, zone: str = "UTC") -> Split:
+    """Typed access events of valid lines, and the other lines with the reason."""
+    tagged = parsed_web_log(lines.select("line_id", "value"), zone)
+    valid = tagged.where(F.col("reason").isNull()).select("line_id", "ip", "user_id", "ts", "method", "url")
+    return Split(valid, tagged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"), tagged)
 
 
 def ingest(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFrame,
