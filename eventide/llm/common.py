@@ -19,7 +19,15 @@ SPACE = "\\x20\\x09-\\x0D"
 RANK_BUCKETS = 4096
 
 
+#: Bytes that Spark sends to a Python worker at a time, and its own default. A batch exists several times, on both sides.
+BATCH_BYTES, DEFAULT_BATCH_BYTES = "4194304b", "67108864b"
+
+
 def read_documents(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
+    """One of the corpus tables. Unless the session has a setting of its own, texts go to Python in small batches from now on."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, DEFAULT_BATCH_BYTES) == DEFAULT_BATCH_BYTES:
+        spark.conf.set(setting, BATCH_BYTES)
     return spark.read.parquet(table_path(base_dir, name))
 
 
