@@ -45,9 +45,9 @@ class RecentTable:
         if len(self.young) > TABLE_CHUNKS:
             self.young, self.old = {}, self.young
         missing = wanted.difference(self.young)
-        again = missing.intersection(self.old)
-        self.young.update((s, self.old[s]) for s in again)
-        fresh = list(missing - again)
+        again = {s: self.old[s] for s in missing if s in self.old}
+        self.young.update(again)
+        fresh = list(missing.difference(again))
         self.young.update(zip(fresh, self.compute(fresh)))
         found = [list(map(self.young.__getitem__, strings)) for strings in split]
         for s in fresh:
