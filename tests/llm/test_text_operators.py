@@ -387,3 +387,18 @@ def test_pipeline_stages_decide_by_row(spark):
     without_id = labelled.selectExpr("if(doc_id % 2 = 0, null, doc_id) AS doc_id", "text", "quality")
     kept = corpus_pipeline.keep_good(spark, without_id, folder).where("doc_id IS NULL")
     assert kept.where("quality = 1").count() > 0 and kept.where("quality = 0").count() <= 2
+
+
+def test_exact_license_phrases_against_plain_search(spark):
+    """Invented texts made of the phrases' own words, so that many places match and many almost do."""
+    rnd = random.Random(8)
+    parts = ["cc", "BY", "General", "public", "license", "all", "rights", "reserved", "é", "7"]
+    texts = ["".join(rnd.choice(parts) + rnd.choice([" ", " ", "-", ".\n"]) for _ in range(rnd.choice([3, 40, 3000]))) for _ in range(40)]
+    found = {r.doc_id: r for r in license_scan.license_notices(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for phrase, label in license_scan.PHRASES.items() for at in range(len(words))
+                  if words[at:at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        assert (found[i].n_words, found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
