@@ -20,11 +20,6 @@ def tag_by_thresholds(value: Column, tags: Sequence[tuple[str, int | None]]) ->
     return F.when(value.isNull(), F.lit(None)).otherwise(expr)
 
 
-def select_tags(tagged: DataFrame, tag_col: str, *tags: str) -> DataFrame:
-    """Rows carrying any of ``tags`` (one output of a split)."""
-    return tagged.where(F.col(tag_col).isin(*tags))
-
-
 def split_outputs(df: DataFrame, condition: Column, main: Callable[[DataFrame], DataFrame],
                   side: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Two disjoint outputs of possibly different shapes from one input."""

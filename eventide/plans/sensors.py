@@ -14,11 +14,11 @@ from eventide.functions.time import ts_seconds
 from eventide.operators.dedup import unique_deliveries
 from eventide.operators.lateness import with_arrival_watermark
 from eventide.operators.patterns import followed_by_any
-from eventide.operators.routing import select_tags, tag_by_thresholds, union_all
+from eventide.operators.routing import tag_by_thresholds, union_all
 from eventide.operators.sequence import ordered_scan, time_bucket
 from eventide.operators.windows import count_blocks, sliding_aggregate, tumbling_aggregate, window_collect
 from eventide.session import new_output_dir
-from eventide.sources.sinks import kept, read_back, write_table
+from eventide.sources.sinks import read_back, write_outputs, write_table
 from eventide.sources.tables import read_table
 
 KEY = ["sensor_id"]
@@ -205,12 +205,10 @@ def level_jump_job(spark, base_dir):
 
 
 def sensor_alerts_job(spark, base_dir):
-    """Appends both kinds of alerts to one alert table and returns it."""
+    """Writes both kinds of alerts to one alert table and returns it."""
     out = new_output_dir(spark, "sensor_alerts")
     alerts = sensor_alerts(_readings(spark, base_dir))
-    with kept(alerts):
-        alerts.where(F.col("kind") == "rising").write.mode("append").parquet(out)
-        alerts.where(F.col("kind") == "jump").write.mode("append").parquet(out)
+    write_table(alerts, out)
     return read_back(spark, out, alerts.columns)
 
 
@@ -262,12 +260,10 @@ def sensor_routing_job(spark, base_dir):
     """Writes each tag to its own output and normal plus warn as one merged output."""
     tagged = routing(_readings(spark, base_dir))
     out = new_output_dir(spark, "sensor_routing")
-    with kept(tagged):
-        for tag, _ in LEVEL_TAGS:
-            write_table(select_tags(tagged, "tag", tag), f"{out}/{tag}")
-    merged = union_all(*[spark.read.parquet(f"{out}/{t}") for t in ("normal", "warn")])
-    write_table(merged, f"{out}/normal_and_warn")
-    return union_all(*[spark.read.parquet(f"{out}/{tag}") for tag, _ in LEVEL_TAGS]).select(tagged.columns)
+    columns = {c: F.col(c) for c in tagged.columns}
+    written = write_outputs(tagged, f"{out}/by_tag", {tag: (F.col("tag") == tag, columns) for tag, _ in LEVEL_TAGS})
+    write_table(union_all(written["normal"], written["warn"]), f"{out}/normal_and_warn")
+    return union_all(*written.values())
 
 
 def sensor_side_output_job(spark, base_dir):

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from eventide.operators.windows import sliding_top_counts
 from eventide.session import new_output_dir
 from eventide.sources.ingest import web_log_rows
-from eventide.sources.sinks import write_table
+from eventide.sources.sinks import write_outputs
 from eventide.sources.tables import read_table
 
 
+def rank_pages(requests: DataFrame, n: int = 3, size="10 minutes", slide="5 seconds") -> DataFrame:
+    """Top ``n`` URLs by requests per sliding window."""
+    return sliding_top_counts(requests.select("url", "ts"), "ts", size, slide, "url", n)
+
+
 def hot_pages(web_log_lines: DataFrame, n: int = 3, size="10 minutes", slide="5 seconds",
               zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
     """Top ``n`` URLs by requests per sliding window, and the quarantine of unparseable lines.
@@ -17,14 +24,17 @@ def hot_pages(web_log_lines: DataFrame, n: int = 3, size="10 minutes", slide="5
     URLs are compared as exact text; ties rank by URL in code-point order.
     """
     valid, bad = web_log_rows(web_log_lines, zone)
-    return sliding_top_counts(valid.select("url", "ts"), "ts", size, slide, "url", n), bad
+    return rank_pages(valid, n, size, slide), bad
 
 
 def hot_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranking of pages; unparseable lines go to a quarantine table instead of failing the job."""
-    ranked, bad = hot_pages(read_table(spark, base_dir, "web_log_lines"))
-    write_table(bad, new_output_dir(spark, "hot_pages_quarantine"))
-    return ranked
+    split = web_log_rows(read_table(spark, base_dir, "web_log_lines"))
+    # Lines are parsed once; the ranking reads only the two columns it needs.
+    requests = {name: F.col(name) for name in ("url", "ts")}
+    written = write_outputs(split.tagged, new_output_dir(spark, "hot_pages"),
+                            {"requests": (split.outputs["clean"][0], requests), "quarantine": split.outputs["quarantine"]})
+    return rank_pages(written["requests"])
 
 
 HOT_PAGES_SQL = """

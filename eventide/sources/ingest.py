@@ -16,7 +16,7 @@ from eventide.functions.text import decimal_long, field, parse_log_time, split_k
 from eventide.functions.time import ts_millis, ts_seconds, utc_day
 from eventide.operators.dedup import unique_deliveries, unique_rows
 from eventide.session import new_output_dir
-from eventide.sources.sinks import kept, read_back, write_table
+from eventide.sources.sinks import output_rows, write_outputs, write_table
 from eventide.sources.tables import read_table
 
 BEHAVIORS = ("pv", "cart", "fav", "buy")  # valid shop behaviors, exact text
@@ -25,80 +25,65 @@ ORDER_STATUSES = ("create", "pay")        # valid order events, exact text
 
 
 class Split(tuple):
-    """``(valid, quarantine)``, plus ``shared``: the frame both are taken from.
-
-    Writers cache ``shared`` while writing both outputs, so the de-duplication and
-    parsing run once.
-    """
-
-    def __new__(cls, valid: DataFrame, quarantine: DataFrame, shared: DataFrame | None):
-        split = super().__new__(cls, (valid, quarantine))
-        split.shared = shared
+    """``(valid, quarantine)``, with what ``write_outputs`` needs to write both in one pass."""
+
+    def __new__(cls, tagged: DataFrame, typed: dict[str, Column], raw_columns: Sequence[str] = ()):
+        """``tagged`` has a ``reason``, null for valid rows; those get the columns ``typed``, others keep ``raw_columns``."""
+        valid = F.col("reason").isNull()
+        outputs = {"clean": (valid, typed), "quarantine": (~valid, {c: F.col(c) for c in [*raw_columns, "reason"]})}
+        split = super().__new__(cls, [output_rows(tagged, output) for output in outputs.values()])
+        split.tagged, split.outputs = tagged, outputs
         return split
 
 
-def _split_valid(df: DataFrame, reason: Column) -> Split:
-    tagged = df.withColumn("reason", reason)
-    return Split(tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull()),
-                 tagged)
+def _typed(*names: str, ts: Column | None = None) -> dict[str, Column]:
+    return {name: ts if name == "ts" and ts is not None else F.col(name) for name in names}
 
 
-def _no_rejects(rows: DataFrame) -> Split:
-    return Split(rows, rows.limit(0).withColumn("reason", F.lit(None).cast("string")), None)
+def _no_rejects(rows: DataFrame, typed: dict[str, Column]) -> Split:
+    return Split(rows.withColumn("reason", F.lit(None).cast("string")), typed)
 
 
 def user_behavior_rows(raw: DataFrame) -> Split:
     """Valid shop events: behavior exactly one of pv, cart, fav, buy; one row per seq."""
-    rows = unique_deliveries(raw, "seq")
     reason = F.when(F.col("behavior").isNull() | ~F.col("behavior").isin(*BEHAVIORS), F.lit("unknown_behavior"))
-    split = _split_valid(rows, reason)
-    valid = split[0].select("seq", "user_id", "item_id", "category_id", "behavior", ts_seconds("epoch_s").alias("ts"))
-    return Split(valid, split[1], split.shared)
+    return Split(unique_deliveries(raw, "seq").withColumn("reason", reason),
+                 _typed("seq", "user_id", "item_id", "category_id", "behavior", "ts", ts=ts_seconds("epoch_s")), raw.columns)
 
 
 def ad_click_rows(raw: DataFrame) -> Split:
     """Typed ad clicks, one per seq; times are seconds. Nothing is rejected."""
-    rows = unique_deliveries(raw, "seq").select("seq", "user_id", "ad_id", "province", "city",
-                                                ts_seconds("epoch_s").alias("ts"))
-    return _no_rejects(rows)
+    return _no_rejects(unique_deliveries(raw, "seq"),
+                       _typed("seq", "user_id", "ad_id", "province", "city", "ts", ts=ts_seconds("epoch_s")))
 
 
 def login_rows(raw: DataFrame) -> Split:
     """Valid logins: status exactly success or fail (NULL ip allowed); one row per seq."""
-    rows = unique_deliveries(raw, "seq")
     reason = F.when(F.col("status").isNull() | ~F.col("status").isin(*LOGIN_STATUSES), F.lit("unknown_status"))
-    split = _split_valid(rows, reason)
-    return Split(split[0].select("seq", "user_id", "ip", "status", ts_seconds("epoch_s").alias("ts")), split[1],
-                 split.shared)
+    return Split(unique_deliveries(raw, "seq").withColumn("reason", reason),
+                 _typed("seq", "user_id", "ip", "status", "ts", ts=ts_seconds("epoch_s")), raw.columns)
 
 
 def order_rows(raw: DataFrame) -> Split:
     """Valid order events: status exactly create or pay; empty tx_id becomes NULL; one row per seq."""
-    rows = unique_deliveries(raw, "seq")
     reason = F.when(F.col("status").isNull() | ~F.col("status").isin(*ORDER_STATUSES), F.lit("unknown_status"))
-    split = _split_valid(rows, reason)
-    tx = F.when(F.col("tx_id") == "", F.lit(None)).otherwise(F.col("tx_id"))
-    return Split(split[0].select("seq", "order_id", "status", tx.alias("tx_id"), ts_seconds("epoch_s").alias("ts")),
-                 split[1], split.shared)
+    typed = _typed("seq", "order_id", "status", "tx_id", "ts", ts=ts_seconds("epoch_s"))
+    return Split(unique_deliveries(raw, "seq").withColumn("reason", reason), typed | {"tx_id": F.nullif("tx_id", F.lit(""))}, raw.columns)
 
 
 def receipt_rows(raw: DataFrame) -> Split:
     """Typed receipts; exact repeats count once (receipts carry no delivery id)."""
-    rows = unique_rows(raw.select("tx_id", "pay_channel", "epoch_s"))
-    rows = rows.select("tx_id", "pay_channel", ts_seconds("epoch_s").alias("ts"))
-    return _no_rejects(rows)
+    return _no_rejects(unique_rows(raw.select("tx_id", "pay_channel", "epoch_s")), _typed("tx_id", "pay_channel", "ts", ts=ts_seconds("epoch_s")))
 
 
 def sensor_rows(raw: DataFrame) -> Split:
     """Typed water-level readings, one per seq; NULL levels stay, 0 is a real level."""
-    rows = unique_deliveries(raw, "seq").select("seq", "sensor_id", ts_seconds("epoch_s").alias("ts"), "level")
-    return _no_rejects(rows)
+    return _no_rejects(unique_deliveries(raw, "seq"), _typed("seq", "sensor_id", "ts", "level", ts=ts_seconds("epoch_s")))
 
 
 def market_event_rows(raw: DataFrame) -> Split:
     """Typed marketing events with millisecond times. Rows have no id, so all rows stay."""
-    rows = raw.select("channel", "behavior", ts_millis("epoch_ms").alias("ts"))
-    return _no_rejects(rows)
+    return _no_rejects(raw, _typed("channel", "behavior", "ts", ts=ts_millis("epoch_ms")))
 
 
 def parsed_web_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -120,58 +105,43 @@ def parsed_web_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def web_log_rows(lines: DataFrame, zone: str = "UTC") -> Split:
     """Typed access events of valid lines, and the other lines with the reason."""
-    tagged = parsed_web_log(lines.select("line_id", "value"), zone)
-    valid = tagged.where(F.col("reason").isNull()).select("line_id", "ip", "user_id", "ts", "method", "url")
-    return Split(valid, tagged.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"), tagged)
+    return Split(parsed_web_log(lines.select("line_id", "value"), zone),
+                 _typed("line_id", "ip", "user_id", "ts", "method", "url"), ["line_id", "value"])
 
 
-def ingest(spark: SparkSession, name: str, valid: DataFrame, quarantine: DataFrame,
-           date_col: str | None = "ts", shared: DataFrame | None = None) -> tuple[str, str]:
-    """Write valid rows (partitioned by UTC date of ``date_col``) and the quarantine.
+def ingest(spark: SparkSession, name: str, split: Split, dated: bool = True) -> dict[str, DataFrame]:
+    """Write the valid rows, partitioned by UTC date unless ``dated`` is false, and the quarantine below a fresh folder.
 
-    Rows are gathered by date before the write, and a large date is split again, so the number of
-    files follows the data and not tasks times dates. ``shared`` is what both outputs are made
-    from; it is cached for the two writes. Returns the two folder paths.
+    Returns both tables as read back, by the names ``clean`` and ``quarantine``.
     """
-    out = new_output_dir(spark, name)
-    partition = None
-    if date_col:
-        valid = valid.withColumn("date", utc_day(date_col)).hint("rebalance", "date")
-        partition = ["date"]
-    with kept(*[shared] if shared is not None else []):
-        write_table(valid, f"{out}/clean", partition)
-        write_table(quarantine, f"{out}/quarantine")
-    return f"{out}/clean", f"{out}/quarantine"
-
-
-def ingest_report(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    outputs = dict(split.outputs)
+    if dated:
+        valid, typed = outputs["clean"]
+        outputs["clean"] = valid, typed | {"date": utc_day(typed["ts"])}
+    return write_outputs(split.tagged, new_output_dir(spark, name), outputs, ["date"] if dated else [])
+
+
+def ingest_report(raw: DataFrame, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Counts of rows read, written, repeated and quarantined (one row).
 
     Clean and quarantined rows together hold every distinct delivery once, so the
     repeats are what is left of the rows read; no extra pass over the data is needed.
     """
-    read = raw.count()
-    written = spark.read.parquet(clean_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    return spark.createDataFrame([(read, written, read - written - quarantined, quarantined)],
-                                 "read long, written long, repeated long, quarantined long")
+    read, written, quarantined = raw.count(), clean.count(), quarantine.count()
+    return raw.sparkSession.createDataFrame([(read, written, read - written - quarantined, quarantined)],
+                                            "read long, written long, repeated long, quarantined long")
 
 
-def _job(spark: SparkSession, base_dir: str, table: str, name: str, rows_fn, columns: Sequence[str],
-         date_col: str | None = "ts") -> DataFrame:
-    split = rows_fn(read_table(spark, base_dir, table))
-    clean, _ = ingest(spark, name, split[0], split[1], date_col, split.shared)
-    return read_back(spark, clean, columns)
+def _job(spark: SparkSession, base_dir: str, table: str, name: str, rows_fn, columns: Sequence[str], dated: bool = True) -> DataFrame:
+    return ingest(spark, name, rows_fn(read_table(spark, base_dir, table)), dated)["clean"].select(*columns)
 
 
 def ingest_user_behavior_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean shop events partitioned by date, a quarantine, and a counts report beside them."""
+    """Clean shop events partitioned by date, a quarantine, and a report with the counts."""
     raw = read_table(spark, base_dir, "user_behavior")
-    split = user_behavior_rows(raw)
-    clean, quarantine = ingest(spark, "ingest_user_behavior", split[0], split[1], shared=split.shared)
-    report_path = clean.rsplit("/", 1)[0] + "/report"
-    write_table(ingest_report(spark, raw, clean, quarantine), report_path)
-    return read_back(spark, clean, ["seq", "user_id", "item_id", "category_id", "behavior", "ts"])
+    written = ingest(spark, "ingest_user_behavior", user_behavior_rows(raw))
+    write_table(ingest_report(raw, written["clean"], written["quarantine"]), new_output_dir(spark, "ingest_user_behavior_report"))
+    return written["clean"].select("seq", "user_id", "item_id", "category_id", "behavior", "ts")
 
 
 def ingest_ad_clicks_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +160,7 @@ def ingest_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_receipts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _job(spark, base_dir, "receipt_log", "ingest_receipts", receipt_rows,
-                ["tx_id", "pay_channel", "ts"], date_col=None)
+                ["tx_id", "pay_channel", "ts"], dated=False)
 
 
 def ingest_sensor_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,21 +42,33 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     return df.select(*columns) if columns else df
 
 
-@contextmanager
-def kept(*frames: DataFrame):
-    """Keep frames that feed several writes for the duration of the writes.
+#: When a row belongs to an output, and the output's columns by name.
+Output = tuple[Column, dict[str, Column]]
 
-    Each write is its own Spark job; without this every output would recompute the
-    shared scans and shuffles. Cached blocks lost with an executor are recomputed from
-    lineage, and the cache is released when the writes are done.
+
+def output_rows(rows: DataFrame, output: Output) -> DataFrame:
+    """The rows of one output with its own columns."""
+    condition, columns = output
+    return rows.where(condition).select(*[column.alias(name) for name, column in columns.items()])
+
+
+def write_outputs(rows: DataFrame, path: str, outputs: dict[str, Output], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Write several outputs in one pass over ``rows`` and return each as read back.
+
+    No row may belong to two outputs; one that belongs to none isn't written. The outputs are partitions of one
+    table, ``output=<name>``, so nothing is computed twice and nothing is cached. Columns of the same name must have
+    the same type; a column that an output doesn't have is null there. Rows are gathered by partition before the
+    write, and large partitions are split again, so the number of files follows the data.
     """
-    for f in frames:
-        f.persist()
-    try:
-        yield
-    finally:
-        for f in frames:
-            f.unpersist()
+    names = dict.fromkeys(name for _, columns in outputs.values() for name in columns)
+    merged = rows.select(
+        F.coalesce(*[F.when(condition, F.lit(name)) for name, (condition, _) in outputs.items()]).alias("output"),
+        *[F.coalesce(*[F.when(condition, columns[name]) for condition, columns in outputs.values() if name in columns]).alias(name)
+          for name in names]).where("output IS NOT NULL")
+    write_table(merged.hint("rebalance", "output", *partition_by), path, ["output", *partition_by])
+    # The schema is given, as a table without rows has no files to take it from.
+    table = rows.sparkSession.read.schema(merged.schema).parquet(path)
+    return {name: table.where(F.col("output") == name).select(*columns) for name, (_, columns) in outputs.items()}
 
 
 def write_labelled(df: DataFrame, path: str, label_col: str = "label") -> str:
