@@ -21,6 +21,10 @@ RAW_SCHEMAS: dict[str, str] = {
 }
 
 
+#: Files that a stream reads at a time.
+FILES_AT_ONCE = 1000
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -31,11 +35,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_AT_ONCE) -> DataFrame:
     """Streaming read of one raw log: new Parquet files under ``base_dir`` named like the table.
 
     Files named ``<name>.parquet`` directly in ``base_dir`` and files inside a
-    ``<name>.parquet`` folder are both picked up.
+    ``<name>.parquet`` folder are both picked up. A backlog is read in batches of so many files, so
+    that what a batch buffers is bounded.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:

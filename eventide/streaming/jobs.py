@@ -186,18 +186,16 @@ def ad_limit_stream(ad_clicks: DataFrame, delay: str = "10 seconds", limit: int
 
 
 def ad_limit_wall_clock_stream(ad_clicks: DataFrame, limit: int = 100) -> DataFrame:
-    """The daily click limit in processing time: clicks counted as they arrive, per user and ad,
-    and the count reset by a wall-clock timer at the next UTC midnight (output ``ts`` is the
-    processing time at which a click was handled).
+    """The daily click limit by the job's own clock: clicks count in the order in which they arrive, per user and ad,
+    whatever time they carry, and a wall-clock timer resets the count at the next UTC midnight.
 
-    Pending wall-clock timers keep a query running, so run this with a processing-time
-    trigger rather than ``availableNow``.
+    No click is late. All numbers seen are kept to recognise copies, as in sensor_max_stream. Pending
+    wall-clock timers keep a query running, so this can't end by itself; see ``run_until_read``.
     """
     from eventide.streaming.ordered import run_arrival
 
-    rows = ad_clicks.withColumn("ts", ts_seconds("epoch_s"))
-    return run_arrival(rows, ["user_id", "ad_id"], "ts", M.DailyClickLimit(limit), ["province", "city"],
-                       ts_out=["ts"])
+    rows = ad_clicks.dropDuplicates(["seq"]).withColumn("click_ms", F.col("epoch_s") * 1000)
+    return run_arrival(rows, ["user_id", "ad_id"], M.DailyClickLimit(limit), ["province", "city", "click_ms"], ts_out=["ts"])
 
 
 def ad_click_counts_stream(ad_clicks: DataFrame, delay: str = "10 seconds", size: str = "1 hour",
@@ -225,6 +223,18 @@ def run_append(df: DataFrame, name: str, out: str | None = None, partition_by: S
     return out
 
 
+def run_until_read(df: DataFrame, out: str, partition_by: Sequence[str]) -> None:
+    """Append to the table ``out``/table until a batch finds no new input, then stop.
+
+    For queries that wall-clock timers keep running. The next run goes on from the checkpoint.
+    """
+    query = (df.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table")
+             .partitionBy(*partition_by).trigger(processingTime="1 second").start())
+    while not query.awaitTermination(1):
+        if query.lastProgress and query.lastProgress["numInputRows"] == 0:
+            query.stop()
+
+
 def run_batches(df: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append",
                 out: str | None = None) -> str:
     """Run a streaming query whose micro-batches ``handle(batch, batch_id)`` writes idempotently."""
@@ -382,6 +392,14 @@ def run_ad_blacklist(spark: SparkSession, ad_clicks: DataFrame, out: str | None
                           "seq BIGINT, user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts TIMESTAMP")
 
 
+def run_ad_limit_wall_clock(spark: SparkSession, ad_clicks: DataFrame, out: str | None = None) -> DataFrame:
+    """Passing clicks under the limit per day of the job's own clock; warnings are the table's rows of kind ``warning``."""
+    out = out or new_output_dir(spark, "ad_blacklist_wall_clock")
+    df = ad_limit_wall_clock_stream(ad_clicks)
+    run_until_read(df, out, ["kind"])
+    return spark.read.schema(df.schema).parquet(f"{out}/table").where("kind = 'clean'").drop("kind")
+
+
 def run_ad_click_counts(spark: SparkSession, ad_clicks: DataFrame, out: str | None = None) -> DataFrame:
     df = ad_click_counts_stream(ad_clicks)
     return _read(spark, f"{run_append(df, 'ad_click_counts_stream', out)}/table", df.columns)
@@ -395,6 +413,10 @@ def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return stream_table(spark, base_dir, table)
 
 
+def ad_blacklist_wall_clock_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    return run_ad_limit_wall_clock(spark, _stream(spark, base_dir, "ad_clicks"), out=named_output_dir(spark, "ad_blacklist_wall_clock", run))
+
+
 def page_views_stream_job(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
     return run_page_views(spark, _stream(spark, base_dir, "user_behavior"), out=named_output_dir(spark, "page_views_stream", run))
 
@@ -462,3 +484,9 @@ SENSOR_RUNNING_MAX_STREAM_SQL = """
 SELECT sensor_id, max(level) AS max_level, CAST(count(DISTINCT seq) AS BIGINT) AS readings
 FROM sensor_readings WHERE level IS NOT NULL GROUP BY sensor_id
 """
+
+AD_BLACKLIST_WALL_CLOCK_SQL = """
+WITH c AS (SELECT DISTINCT seq, user_id, ad_id, province, city, epoch_s FROM ad_clicks),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY seq) AS click_no FROM c)
+SELECT seq, user_id, ad_id, province, city, make_timestamp(epoch_s * 1000000) AS ts FROM n WHERE click_no < 100
+"""

@@ -182,32 +182,36 @@ def test_processing_time_page_views_stream_counts_every_view_once(spark):
     assert got.agg(F.sum("pv")).collect()[0][0] == views
 
 
-def test_processing_time_click_limit_single_batch(spark):
-    """In processing time the limit counts clicks in arrival order per user and ad; within one
-    micro-batch that is (ts, seq) order, so the passing seqs equal the batch job whenever no
-    user and ad pair spans two UTC days."""
+def test_wall_clock_click_limit_counts_by_arrival(spark):
+    """Invented clicks of one user, some copied, whose times run backwards over two days; the job is stopped once in between."""
     clicks = spark.createDataFrame(
-        [(1, 7, "P", "C", 1_772_409_600 + i, i) for i in range(120)] + [(2, 8, "P", None, 1_772_409_600, 500)],
+        [(1, 7, "P", "C", 1_772_409_600 - 1000 * i, i) for i in [*range(120), 50, 99]] + [(2, 8, "P", None, 1_772_409_600, 500)],
         RAW_SCHEMAS["ad_clicks"])
-    folder, files = _chunks(spark, clicks, "ad_clicks", 1)
+    folder, files = _chunks(spark, clicks, "ad_clicks", 2)
+
+    def run():
+        src = spark.readStream.schema(RAW_SCHEMAS["ad_clicks"]).parquet(f"{folder}/live")
+        return jobs.run_ad_limit_wall_clock(spark, src, f"{folder}/out")
+
+    _release(folder, files[:1])
+    run()
+    _release(folder, files[1:])
+    got = {r["seq"]: r["ts"] for r in run().withColumn("ts", F.unix_seconds("ts")).collect()}
+    assert got == {i: 1_772_409_600 - 1000 * i for i in range(99)} | {500: 1_772_409_600}
+    warnings = spark.read.parquet(f"{folder}/out/table").where("kind = 'warning'")
+    assert [(r["user_id"], r["ad_id"], r["seq"]) for r in warnings.collect()] == [(1, 7, 99)]
+
+
+def test_ordered_stream_reads_a_backlog_in_small_batches(spark):
+    """Rows wait in the buffer over several batches, and none is lost or out of order."""
+    readings = read_table(spark, f"{data_root()}/odd", "sensor_readings").where("sensor_id < 'ws_000_0006'")
+    end = spark.createDataFrame([("~end", FAR, 0, 10**9)], RAW_SCHEMAS["sensor_readings"])
+    # Every file spans all days, so a high watermark would drop rows: the delay is longer than the data.
+    folder, files = _chunks(spark, readings.unionByName(end), "sensor_readings", 5)
     _release(folder, files)
-    src = spark.readStream.schema(RAW_SCHEMAS["ad_clicks"]).parquet(f"{folder}/live")
-    # Wall-clock timers keep the query alive, so process what is there and stop it.
-    query = (jobs.ad_limit_wall_clock_stream(src).writeStream.format("parquet")
-             .option("checkpointLocation", f"{folder}/out/_checkpoint").option("path", f"{folder}/out/table")
-             .trigger(processingTime="1 second").start())
-    import time
-
-    deadline = time.time() + 120
-    while time.time() < deadline and sum(p["numInputRows"] for p in query.recentProgress) < clicks.count():
-        time.sleep(1)
-    while time.time() < deadline and query.status["isDataAvailable"]:
-        time.sleep(1)
-    time.sleep(3)
-    query.stop()
-    got = spark.read.parquet(f"{folder}/out/table")
-    assert sorted(r["seq"] for r in got.where("kind = 'clean'").collect()) == list(range(99)) + [500]
-    assert [r["seq"] for r in got.where("kind = 'warning'").collect()] == [99]
+    src = spark.readStream.schema(RAW_SCHEMAS["sensor_readings"]).option("maxFilesPerTrigger", "1").parquet(f"{folder}/live")
+    out = jobs.run_append(jobs.level_jump_stream(src, delay="30 days"), "level_jump_backlog")
+    _same(spark.read.parquet(f"{out}/table"), sensors.level_jump(readings))
 
 
 def test_unique_visitors_stream_never_exceeds_batch(spark):
