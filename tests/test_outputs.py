@@ -1,10 +1,13 @@
-"""Several outputs written in one pass."""
+"""Several outputs written in one pass, and the size of written tables."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.plans.ads import ad_click_counts
 from eventide.session import new_output_dir
-from eventide.sources.sinks import write_outputs
+from eventide.sources.sinks import write_outputs, write_table
 
 
 @pytest.fixture
@@ -26,3 +29,13 @@ def test_no_rows_give_empty_outputs(spark, outputs):
     rows = spark.createDataFrame([], "n bigint, name string")
     written = write_outputs(rows, new_output_dir(spark, "test_outputs"), outputs, ["third"])
     assert [df.count() for df in written.values()] == [0, 0, 0]
+
+
+def test_click_counts_make_small_files(spark):
+    """Invented clicks over a week: the 720 windows of each click take under 3 bytes a row, as neighbours share their times."""
+    clicks = spark.range(3000).select(F.col("id").alias("user_id"), (F.col("id") % 50).alias("ad_id"),
+                                      F.timestamp_seconds(1_772_409_600 + F.col("id") * 7919 % 604_800).alias("ts"))
+    path = new_output_dir(spark, "test_outputs")
+    write_table(ad_click_counts(clicks), path)
+    rows, size = spark.read.parquet(path).count(), sum(f.stat().st_size for f in Path(path).glob("*.parquet"))
+    assert rows == 3000 * 720 and size < 3 * rows
