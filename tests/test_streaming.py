@@ -13,6 +13,7 @@ from eventide.plans.text import lines_to_topic_job
 from eventide.session import work_dir
 from eventide.sources.tables import RAW_SCHEMAS, read_table, stream_table
 from eventide.streaming import jobs
+from eventide.streaming.ordered import KEY_GROUPS
 from tests.conftest import data_root
 from tests.helpers import normalise
 
@@ -254,6 +255,24 @@ def test_empty_input_and_folder_tables(spark):
     _same(got, text.word_count(read_table(spark, f"{data_root()}/sf0.001", "word_lines")))
 
 
+#: Streams with a state for each key: their table, a made-up row of key ``k``, and the stream.
+KEYED_STREAMS = {
+    "login_failures": ("login_log", lambda k: (k, None, "fail", 1_772_409_600 + k % 60, k), jobs.login_failures_stream),
+}
+
+
+@pytest.mark.parametrize("name", KEYED_STREAMS)
+def test_state_entries_follow_groups_not_keys(spark, tmp_path, name):
+    """12,000 keys with a row each: state is read and written by group, so there are far fewer entries than keys."""
+    table, row, stream = KEYED_STREAMS[name]
+    _write(spark, f"{tmp_path}/{table}.parquet", [row(k) for k in range(12_000)], RAW_SCHEMAS[table])
+    query = (stream(stream_table(spark, str(tmp_path), table)).writeStream.format("noop")
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    entries = [sum(op["numRowsTotal"] for op in batch["stateOperators"]) for batch in query.recentProgress]
+    assert 0 < max(entries) <= 8 * KEY_GROUPS
+
+
 def _write(spark, folder, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
