@@ -258,6 +258,7 @@ def test_empty_input_and_folder_tables(spark):
 #: Streams with a state for each key: their table, a made-up row of key ``k``, and the stream.
 KEYED_STREAMS = {
     "login_failures": ("login_log", lambda k: (k, None, "fail", 1_772_409_600 + k % 60, k), jobs.login_failures_stream),
+    "ad_limit": ("ad_clicks", lambda k: (k, 1, "P", None, 1_772_409_600 + k % 60, k), jobs.ad_limit_stream),
 }
 
 
