@@ -227,7 +227,9 @@ def run_until_read(df: DataFrame, out: str, partition_by: Sequence[str]) -> None
     query = (df.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table")
              .partitionBy(*partition_by).trigger(processingTime="1 second").start())
     while not query.awaitTermination(1):
-        if query.lastProgress and query.lastProgress["numInputRows"] == 0:
+        batches = query.recentProgress
+        # The first batch may be one in which the run before was stopped, planned without the newest input.
+        if len(batches) > 1 and batches[-1]["numInputRows"] == 0:
             query.stop()
 
 
