@@ -260,6 +260,7 @@ KEYED_STREAMS = {
     "login_failures": ("login_log", lambda k: (k, None, "fail", 1_772_409_600 + k % 60, k), jobs.login_failures_stream),
     "ad_limit": ("ad_clicks", lambda k: (k, 1, "P", None, 1_772_409_600 + k % 60, k), jobs.ad_limit_stream),
     "order_timeout": ("order_log", lambda k: (k, "create", None, 1_772_409_600 + k % 60, k), jobs.order_timeout_stream),
+    "order_reconcile": ("order_log", lambda k: (k, "pay", "tx", 1_772_409_600 + k % 60, k), jobs.order_reconcile_stream),
 }
 
 
