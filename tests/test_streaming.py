@@ -263,6 +263,7 @@ KEYED_STREAMS = {
     "order_reconcile": ("order_log", lambda k: (k, "pay", "tx", 1_772_409_600 + k % 60, k), jobs.order_reconcile_stream),
     "hot_pages": ("web_log_lines", lambda k: (k, f'1.2.3.4 - - 17/05/2015:10:05:{k % 60:02d} +0000 GET /{k}'), lambda rows: jobs.hot_page_counts_stream(rows)[0]),
     "hot_items": ("user_behavior", lambda k: (1, k, 1, "pv", 1_772_409_600 + k % 60, k), lambda rows: jobs.hot_counts_stream(rows, "item_id")),
+    "ad_click_counts": ("ad_clicks", lambda k: (k, 1, "P", None, 1_772_409_600 + k % 60, k), jobs.ad_click_counts_stream),
 }
 
 
