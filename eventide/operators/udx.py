@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_to, to_micros
+from eventide.functions.time import floor_to, from_millis, to_micros
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -131,7 +131,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], mach
             out += machine.on_deadline(key, st)
         frame = pd.DataFrame(out, columns=names)
         for c in ts_cols:
-            frame[c] = pd.to_datetime(frame[c], unit="ms", utc=True)
+            frame[c] = from_millis(frame[c])
         return frame
 
     return df.groupBy(*keys).applyInPandas(run, schema)

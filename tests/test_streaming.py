@@ -4,10 +4,13 @@ end-of-input row so that nothing stays buffered behind the watermark."""
 import os
 import uuid
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import from_millis
 from eventide.plans import ads, orders, sensors, shop, text
 from eventide.plans.text import lines_to_topic_job
 from eventide.session import work_dir
@@ -279,6 +282,16 @@ def test_state_entries_follow_groups_not_keys(spark, tmp_path, name):
     assert 0 < max(entries) <= 8 * KEY_GROUPS
 
 
+def test_missing_times_do_not_overflow():
+    """Memory that held huge numbers before must not matter to a missing time."""
+    values = pd.Series([None, 1_772_409_601_000] * 20)
+    for _ in range(200):
+        del [np.full(40, 1.7e308) for _ in range(12)][:]
+        times = from_millis(values)
+    assert times.isna().tolist() == [True, False] * 20
+    assert times[1] == pd.Timestamp(1_772_409_601, unit="s", tz="UTC")
+
+
 def _write(spark, folder, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
