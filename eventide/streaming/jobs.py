@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventide.functions.text import words
 from eventide.functions.time import interval_text, ts_millis, ts_seconds, utc_day
@@ -193,6 +194,26 @@ def ad_click_counts_stream(ad_clicks: DataFrame, delay: str = "10 seconds", size
 
 # --- running to completion -------------------------------------------------------------------
 
+#: Least number of partitions for the state of a new query, unless the session asks for fewer.
+STATE_PARTITIONS = 24
+
+
+def start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state lies in two partitions for each core, or in ``STATE_PARTITIONS`` if that is more.
+
+    Every partition of state is opened and committed in each micro-batch, however little it holds, so the usual number
+    of shuffle partitions costs more than the rows do. A query keeps its number when it is started again.
+    """
+    key = "spark.sql.shuffle.partitions"
+    asked = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(asked), max(2 * spark.sparkContext.defaultParallelism, STATE_PARTITIONS))))
+    try:
+        # The query takes a copy of the session's settings here.
+        return writer.start()
+    finally:
+        spark.conf.set(key, asked)
+
+
 def run_append(df: DataFrame, name: str, out: str | None = None, partition_by: Sequence[str] | None = None,
                available_now: bool = True):
     """Run a streaming query in append mode into a Parquet table (exactly once via its checkpoint)."""
@@ -202,7 +223,7 @@ def run_append(df: DataFrame, name: str, out: str | None = None, partition_by: S
               .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    query = start(writer.trigger(availableNow=True) if available_now else writer, spark)
     if available_now:
         query.awaitTermination()
     return out
@@ -213,8 +234,9 @@ def run_until_read(df: DataFrame, out: str, partition_by: Sequence[str]) -> None
 
     For queries that wall-clock timers keep running. The next run goes on from the checkpoint.
     """
-    query = (df.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table")
-             .partitionBy(*partition_by).trigger(processingTime="1 second").start())
+    writer = (df.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/table")
+              .partitionBy(*partition_by).trigger(processingTime="1 second"))
+    query = start(writer, df.sparkSession)
     while not query.awaitTermination(1):
         batches = query.recentProgress
         # The first batch may be one in which the run before was stopped, planned without the newest input.
@@ -227,9 +249,8 @@ def run_batches(df: DataFrame, name: str, handle: Callable[[DataFrame, int], Non
     """Run a streaming query whose micro-batches ``handle(batch, batch_id)`` writes idempotently."""
     spark = df.sparkSession
     out = out or new_output_dir(spark, name)
-    query = (df.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/_checkpoint")
-             .foreachBatch(handle).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(handle)
+    start(writer.trigger(availableNow=True), spark).awaitTermination()
     return out
 
 

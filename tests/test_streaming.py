@@ -282,6 +282,20 @@ def test_state_entries_follow_groups_not_keys(spark, tmp_path, name):
     assert 0 < max(entries) <= 8 * KEY_GROUPS
 
 
+def test_state_partitions_follow_cores_not_shuffle_partitions(spark, tmp_path):
+    """An invented order, in a session with many shuffle partitions; the session keeps its setting."""
+    _write(spark, f"{tmp_path}/order_log.parquet", [(1, "create", None, 1_772_409_600, 1)], RAW_SCHEMAS["order_log"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        jobs.run_append(jobs.order_timeout_stream(stream_table(spark, str(tmp_path), "order_log")), "order_timeout_stream", f"{tmp_path}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{tmp_path}/out/_checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == jobs.STATE_PARTITIONS
+
+
 def test_missing_times_do_not_overflow():
     """Memory that held huge numbers before must not matter to a missing time."""
     values = pd.Series([None, 1_772_409_601_000] * 20)
