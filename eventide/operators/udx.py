@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,10 +97,32 @@ def user_aggregate(df: DataFrame, keys: Sequence[str], create: Callable[[], obje
 
 def per_window(df: DataFrame, ts: str, size, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                schema: str) -> DataFrame:
-    """Run ``fn`` on all rows of each key and tumbling window (with ``window_end`` added)."""
-    start = floor_to(ts, size)
-    framed = df.withColumn("window_end", F.timestamp_micros(start + F.lit(to_micros(size))))
-    return framed.groupBy(*keys, "window_end").applyInPandas(fn, schema)
+    """Run ``fn`` on all rows of each key and tumbling window (with ``window_end`` added).
+
+    Windows come to Python in sorted batches and are cut apart there, since most are small and handing over each by
+    itself would take longer than ``fn``.
+    """
+    group = [*keys, "window_end"]
+    framed = df.withColumn("window_end", F.timestamp_micros(floor_to(ts, size) + F.lit(to_micros(size))))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for pdf in batches:
+            rows = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
+            codes = rows.groupby(group, dropna=False, sort=False).ngroup().to_numpy()
+            cuts = [0, *(np.flatnonzero(codes[1:] != codes[:-1]) + 1).tolist()]
+            # The last window may go on in the next batch.
+            rest = rows.iloc[cuts[-1]:]
+            yield from results(rows.iloc[a:b] for a, b in zip(cuts, cuts[1:]))
+        if rest is not None:
+            yield from results([rest])
+
+    def results(windows: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [out for out in (fn(rows.reset_index(drop=True)) for rows in windows) if len(out)]
+        if found:
+            yield pd.concat(found, ignore_index=True)
+
+    return framed.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], machine, payload: Sequence[str],

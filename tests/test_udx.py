@@ -42,6 +42,23 @@ def test_user_aggregate_matches_builtin(spark):
     assert joined.where(F.abs(F.col("result") - F.col("want")) > 1e-9).count() == 0
 
 
+def test_windows_are_cut_from_shared_batches(spark):
+    """Invented readings in batches of three rows: long windows go on over several, and one has no sensor."""
+    rows = [(s, T0 + 10 * w + i, i, 0) for w, (s, n) in enumerate([("a", 8), ("a", 1), ("b", 4), (None, 5), ("b", 2)]) for i in range(n)]
+    df = spark.createDataFrame(rows, SENSOR).withColumn("ts", F.timestamp_seconds("epoch_s"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = per_window(df, "ts", "10 seconds", ["sensor_id"],
+                           lambda p: p.iloc[:1][["sensor_id", "window_end"]].assign(cnt=len(p), total=p["level"].sum()),
+                           "sensor_id string, window_end timestamp, cnt long, total long")
+        got = {(r["sensor_id"], int(r["window_end"].timestamp()) - T0): (r["cnt"], r["total"]) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {("a", 10): (8, 28), ("a", 20): (1, 0), ("b", 30): (4, 6), (None, 40): (5, 10), ("b", 50): (2, 1)}
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_per_window_and_keyed_process(spark):
     df = read_table(spark, f"{data_root()}/sf0.01", "sensor_readings")
     counted = per_window(df.withColumn("ts", F.timestamp_seconds("epoch_s")), "ts", "2 seconds", ["sensor_id"],
