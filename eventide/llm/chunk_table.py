@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -41,15 +42,18 @@ class RecentTable:
 
     def values(self, split: list[list[str]]) -> list[list]:
         """The values of all strings of every list."""
-        wanted = set().union(*split)
         if len(self.young) > TABLE_CHUNKS:
             self.young, self.old = {}, self.young
-        missing = wanted.difference(self.young)
+        found = [list(map(self.young.get, strings)) for strings in split]
+        gaps = [[i for i, value in enumerate(values) if value is None] for values in found]
+        missing = {strings[i] for strings, gap in zip(split, gaps) for i in gap}
         again = {s: self.old[s] for s in missing if s in self.old}
         self.young.update(again)
         fresh = list(missing.difference(again))
         self.young.update(zip(fresh, self.compute(fresh)))
-        found = [list(map(self.young.__getitem__, strings)) for strings in split]
+        for strings, values, gap in zip(split, found, gaps):
+            for i in gap:
+                values[i] = self.young[strings[i]]
         for s in fresh:
             if len(s) > KEPT_LENGTH:
                 del self.young[s]
@@ -105,31 +109,40 @@ def sentencepiece_table(model: bytes) -> ChunkTable:
 def word_bpe_table(model: bytes) -> ChunkTable:
     """For lower-casing BPE tokenizers with word ends, whose words never hold white space.
 
-    Most chunks are printable Latin letters, digits and signs. Those are cut into words here,
-    so that a word is encoded once whatever its case and punctuation; all others, and those that
-    may hold a special token, go through the library whole.
+    Most texts are printable Latin letters, digits and signs. Those are cut into words here,
+    so that a word is encoded once whatever its case and punctuation; chunks with other characters,
+    and those that may hold a special token, go through the library whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_buffer(model)
-    as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    plain = re.compile("[!-~¡-ÿ]+")
-    word = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
+    by_space = tokenizers.Tokenizer(tokenizer.model)
+    by_space.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([
+        tokenizers.pre_tokenizers.Split(" ", "removed"), tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    # A word's last id, and no other, stands for a piece with the mark of word ends.
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for piece, i in tokenizer.get_vocab(with_added_tokens=False).items() if piece.endswith(tokenizer.model.end_of_word_suffix)]] = True
+    word = re.compile("[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|'(?:[stmd]|re|ve|ll)|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾ \n]+")
+    other = re.compile("(?<![^ \n])((?:(?!<\\|)[!-~¡-ÿ])*+(?:<\\||[^ -~¡-ÿ\n])[^ \n]*)")
+    plain = re.compile("[\n -~¡-ÿ]*")
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [packed(t.id for t in tokenizer.model.tokenize(as_bytes.pre_tokenize_str(w)[0][0])) for w in words]
-
-    words = ChunkTable(word.findall, encode_words)
+        ids = np.array(by_space.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends, ids = (4 * np.flatnonzero(last[ids]) + 4).tolist(), ids.tobytes()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode(chunks: list[str]) -> list[bytes]:
-        simple = [bool(plain.fullmatch(c)) and "<|" not in c for c in chunks]
-        by_word = iter(words.ids([c.lower() for c, s in zip(chunks, simple) if s]))
-        whole = iter(tokenizer.encode_batch_fast([c for c, s in zip(chunks, simple) if not s], add_special_tokens=False))
-        return [next(by_word) if s else packed(next(whole).ids) for s in simple]
+        whole = [bool(other.match(c)) for c in chunks]
+        by_word = iter(encode_words([c for c, w in zip(chunks, whole) if not w]))
+        by_chunk = iter(tokenizer.encode_batch_fast([c for c, w in zip(chunks, whole) if w], add_special_tokens=False))
+        return [packed(next(by_chunk).ids) if w else next(by_word) for w in whole]
 
     def split(text: str) -> list[str]:
-        return [c for c in text.replace("\n", " ").split(" ") if c]
+        if plain.fullmatch(text) and "<|" not in text:
+            return word.findall(text.lower())
+        # Every second part is a chunk of other characters.
+        return [s for i, part in enumerate(other.split(text)) for s in ([part] if i % 2 else word.findall(part.lower()))]
 
     return ChunkTable(split, encode)
 

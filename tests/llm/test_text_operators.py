@@ -295,6 +295,12 @@ def test_chunk_tables_equal_the_libraries(texts):
     assert chunk_table.word_bpe_table(words).ids(strings) == [chunk_table.packed(e.ids) for e in expected]
 
 
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    table = chunk_table.word_bpe_table.__wrapped__(tokenizer("word_bpe_49k.json"))
+    table.ids(["Word, WORD! (word)", "word\nword, 中word"])
+    assert set(table.known.young) == {"word", ",", "!", "(", ")", "中word"}
+
+
 def test_pieces_decode_to_the_text(docs, texts):
     rows = piece_codec.piece_round_trip(docs, tokenizer("piece_bpe_32k.model")).collect()
     assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(texts)}
