@@ -190,8 +190,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     empty table gives no rows; other columns of ``docs`` are ignored.
 
     Equal sets are represented by one document. Every document is first compared with one
-    other, of those most copied among its index keys the one that shares most keys, which joins most groups; after that only documents that are
-    still in different groups are compared, so a group of near copies is never expanded into pairs.
+    other, of those most copied among its index keys the one that shares most keys, which joins most groups. Then groups that share a key
+    are compared by one document each; after that only documents that are still in different groups are compared, so a group of near
+    copies is never expanded into pairs.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -213,7 +214,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     equal = saved(entries.where("digest IS NOT NULL").groupBy("digest")
                   .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "equal_sets")
     nodes = entries.join(equal.select("node", "copies"), F.col("doc_id") == F.col("node"))
-    sketches = nodes.select("node", F.col("n_shingles").alias("size"), "parity", "counts")
+    sketches = saved(nodes.select("node", F.col("n_shingles").alias("size"), "parity", "counts"), "sketches")
 
     same = Window.partitionBy("key")
     met = nodes.select(F.explode("keys").alias("key"), "node", "copies").select(
@@ -226,6 +227,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     around = (around.join(x, F.col("centre") == F.col("x.node")).join(y, around["node"] == F.col("y.node")).where(may_link(percent))
               .groupBy(around["node"].alias("b")).agg(F.max_by("centre", F.struct("shared", "centre")).alias("a")).select("a", "b"))
     links = linked_pairs(around, sketches, docs, n, percent)
+    between = linked_pairs(group_pairs(met, connected_components(links), sketches, percent), sketches, docs, n, percent)
+    links = links.unionByName(between)
     groups = connected_components(links)
 
     # What remains are pairs that share a key and are still in different groups.
@@ -243,6 +246,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             .select("doc_id", "n_shingles", F.coalesce("component", equal["node"], "doc_id").alias("component_id")))
 
 
+def group_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """For each ``key`` of ``met``, a document of one group with a document of every other group, if they may link.
+
+    A different document stands for a group at each key, so two groups that share many keys are compared by many pairs,
+    yet there are never more pairs than rows in ``met``.
+    """
+    placed = met.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
+    chosen = placed.groupBy("key", "group").agg(F.min_by("node", F.xxhash64("key", "node")).alias("node"))
+    first = chosen.groupBy("key").agg(F.min_by("node", "group").alias("a"), F.count("*").alias("n_groups")).where("n_groups > 1")
+    pairs = chosen.join(first, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    x, y = sketches.alias("x"), sketches.alias("y")
+    return (pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node")).where(may_link(percent)).select("a", "b"))
+
+
 def may_link(percent: int) -> Column:
     """A condition on ``x`` and ``y`` that all similar sets meet: their sizes and sketches are close enough."""
     total = F.col("x.size") + F.col("y.size")

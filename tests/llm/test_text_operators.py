@@ -276,6 +276,14 @@ def test_license_notices_belong_to_rows(spark):
     assert sorted((r.doc_id or 0, r.labels, r.n_base) for r in found) == [(0, "", 0), (0, "reserved", 1), (1, "", 0), (1, "cc-by", 1)]
 
 
+def test_groups_are_compared_by_one_pair_for_each_key(spark):
+    met = spark.createDataFrame([(key, node) for key in range(3) for node in range(40)], "key bigint, node bigint")
+    groups = spark.createDataFrame([(node, node // 20 * 20) for node in range(40)], "node bigint, component bigint")
+    sketches = spark.createDataFrame([(node, 50, [0] * jaccard_join.PARITY_WORDS) for node in range(40)], "node bigint, size bigint, parity array<bigint>")
+    pairs = jaccard_join.group_pairs(met, groups, sketches, 80).collect()
+    assert 1 <= len(pairs) <= 3 and all(r.a < 20 <= r.b for r in pairs)
+
+
 def strange_texts():
     """Invented strings of characters that tokenizers treat specially."""
     rnd = random.Random(1)
