@@ -15,7 +15,7 @@ from eventide.plans import ads, orders, sensors, shop, text
 from eventide.plans.text import lines_to_topic_job
 from eventide.session import work_dir
 from eventide.sources.tables import RAW_SCHEMAS, read_table, stream_table
-from eventide.streaming import jobs
+from eventide.streaming import jobs, ordered
 from eventide.streaming.ordered import KEY_GROUPS
 from tests.conftest import data_root
 from tests.helpers import normalise
@@ -282,6 +282,16 @@ def test_state_entries_follow_groups_not_keys(spark, tmp_path, name):
     assert 0 < max(entries) <= 8 * KEY_GROUPS
 
 
+def test_click_counts_table_holds_stretches_of_windows(spark, tmp_path):
+    """Two invented clicks of one user and ad: 1,440 windows are returned, but only few rows are written for them."""
+    start = 1_772_409_600
+    rows = [(1, 7, "P", None, start, 1), (1, 7, "P", None, start + 7200, 2), (2, 7, "P", None, start + 90_000, 3)]
+    _write(spark, f"{tmp_path}/ad_clicks.parquet", rows, RAW_SCHEMAS["ad_clicks"])
+    got = jobs.run_ad_click_counts(spark, stream_table(spark, str(tmp_path), "ad_clicks"), f"{tmp_path}/out")
+    assert got.where("user_id = 1").count() == 1440
+    assert spark.read.parquet(f"{tmp_path}/out/table").count() < 10
+
+
 def test_state_partitions_follow_cores_not_shuffle_partitions(spark, tmp_path):
     """An invented order, in a session with many shuffle partitions; the session keeps its setting."""
     _write(spark, f"{tmp_path}/order_log.parquet", [(1, "create", None, 1_772_409_600, 1)], RAW_SCHEMAS["order_log"])
