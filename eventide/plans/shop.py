@@ -112,10 +112,12 @@ def unique_visitors_approx(user_behavior: DataFrame, lg_k: int = 14) -> DataFram
 def item_daily_behavior(user_behavior: DataFrame) -> DataFrame:
     """Per item and UTC day: page views, carts, favourites, buys and distinct users."""
     rows = user_behavior.where(F.col("behavior").isin(*BEHAVIORS)).select("seq", "item_id", "user_id", "behavior", "epoch_s")
+    # One shuffle serves both the removal of copies and the counts per user. The number of tasks is fixed, as few large ones
+    # would hold all their rows in memory.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("day", utc_day(ts_seconds("epoch_s"))).repartition(tasks, "item_id", "day", "user_id")
     rows = unique_deliveries(rows, "seq")
-    rows = rows.withColumn("day", utc_day(ts_seconds("epoch_s")))
-    # Two partial-aggregated levels instead of a distinct aggregate: per (item, day, user)
-    # and then per (item, day), so a hot item is reduced before each exchange.
+    # Per (item, day, user) and then per (item, day) instead of a distinct aggregate, so a hot item is spread and then reduced.
     counts = [F.count(F.when(F.col("behavior") == b, 1)).alias(b) for b in BEHAVIORS]
     per_user = rows.groupBy("item_id", "day", "user_id").agg(*counts)
     return per_user.groupBy("item_id", "day").agg(*[F.sum(b).cast("long").alias(b) for b in BEHAVIORS],

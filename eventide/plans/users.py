@@ -20,7 +20,9 @@ def shop_sessions(user_behavior: DataFrame, pause_s: int = 1800) -> DataFrame:
     """
     events = user_behavior.where(F.col("behavior").isin(*BEHAVIORS)).select("user_id", "item_id", "behavior", "epoch_s", "seq")
     slices, order = time_bucket("epoch_s", 7 * 86_400), ["epoch_s", "seq"]
-    timed = ordered_scan(events, ["user_id"], order, slices, unique=["seq"], previous={"before": "epoch_s"}, keep_layout=True)
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    timed = ordered_scan(events, ["user_id"], order, slices, unique=["seq"], previous={"before": "epoch_s"}, keep_layout=True,
+                         tasks=tasks)
     starts = F.coalesce(F.col("epoch_s") - F.col("before") > pause_s, F.lit(True)).cast("int")
     visits = ordered_scan(timed.withColumn("starts", starts), ["user_id"], order, slices, running_sum={"visit": "starts"})
     return visits.groupBy("user_id", "visit").agg(

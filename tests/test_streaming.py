@@ -282,6 +282,20 @@ def test_state_entries_follow_groups_not_keys(spark, tmp_path, name):
     assert 0 < max(entries) <= 8 * KEY_GROUPS
 
 
+def test_rows_reach_state_in_blocks_of_their_group():
+    """Invented rows in two Arrow batches: one block for each group, with all of its rows and its earliest time."""
+    import pyarrow as pa
+
+    batches = [pa.RecordBatch.from_pydict({"key_group": pa.array([2, 0, 2], pa.int32()), "event_ms": times, "name": names})
+               for times, names in (([5, 9, 3], ["a", None, "c"]), ([7, 1, 8], ["d", "e", "f"]))]
+    blocks = pa.Table.from_batches(ordered.blocks_of_groups(batches)).to_pylist()
+    assert [(b["key_group"], b["first_ms"]) for b in blocks] == [(0, 1), (2, 3)]
+    assert [ordered.unpack([(b["block"],)])[0]["name"].tolist() for b in blocks] == [[None, "e"], ["a", "c", "d", "f"]]
+    # Rows at or before the watermark are late.
+    first, kept = ordered.arrived([pd.DataFrame(blocks)], 3)
+    assert first == 5 and sorted(ms for rows in ordered.unpack(kept) for ms in rows["event_ms"]) == [5, 7, 8, 9]
+
+
 def test_click_counts_table_holds_stretches_of_windows(spark, tmp_path):
     """Two invented clicks of one user and ad: 1,440 windows are returned, but only few rows are written for them."""
     start = 1_772_409_600
